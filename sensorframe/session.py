@@ -6,7 +6,9 @@ zone argument, so the session time zone is pinned here.
 
 from __future__ import annotations
 
+import functools
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
@@ -41,16 +44,32 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job(fn):
+    """Mark a query function ``fn(spark, ...)``: the session is prepared before it runs."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        prepare(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage merged rows write below it, so every
-    executor can read what another one wrote. It must be set by whoever owns
-    the session.
+    executor can read what another one wrote. On a cluster it must be set by
+    whoever owns the session. A session with a local master and no setting gets
+    a fresh folder of its own, since there the local disk is the shared disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for staging and checkpoints")
     if path.startswith("file:"):
