@@ -71,3 +71,32 @@ def forecast_error_by_lead(spark: SparkSession, base: str) -> DataFrame:
     err = F.col("temp") - F.col("observed")
     return pairs.groupBy("source", "site", "lead").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias"))
+
+
+def ingest_flat(spark: SparkSession, base: str, table_path: str, rejects_path: str, first_n: int = 24) -> DataFrame:
+    """Set aside rejected flat bodies with a reason, then upsert the newest forecasts by (site, timestamp)."""
+    from ..operators.upsert import upsert_table
+
+    bodies = read_table(spark, base, "flat_forecasts")
+    rejects = src.flat_rejects(bodies).select("response_id", "site", "fetched_at", "reason", "detail")
+    if not rejects.isEmpty():
+        rejects.write.mode("append").parquet(rejects_path)
+    rows = forecast_flat_ingest(spark, base, first_n)
+    upsert_table(spark, rows, table_path, ["site", "timestamp"])
+    return rows
+
+
+def ingest_nested(spark: SparkSession, base: str, archive_path: str, table_path: str, rejects_path: str,
+                  first_n: int = 24) -> DataFrame:
+    """Archive every raw nested body by fetch date, set aside error and unparsable bodies, upsert the rest."""
+    from ..operators.upsert import upsert_table
+    from ..sources.sinks import archive_raw
+
+    bodies = read_table(spark, base, "nested_forecasts")
+    archive_raw(bodies, archive_path, "fetched_at")
+    rejects = src.nested_rejects(bodies).select("response_id", "site", "fetched_at", "reason", "detail")
+    if not rejects.isEmpty():
+        rejects.write.mode("append").parquet(rejects_path)
+    rows = forecast_nested_ingest(spark, base, first_n)
+    upsert_table(spark, rows, table_path, ["site", "timestamp"])
+    return rows

@@ -40,3 +40,12 @@ def logger_csv_import(spark: SparkSession, base: str) -> DataFrame:
     """Landed logger CSV exports as clean UTC readings of temperature, wind, precipitation and radiation."""
     _legacy_charsets(spark)
     return src.import_exports(read_table(spark, base, "logger_exports"))
+
+
+def store_logger_exports(readings: DataFrame, table_path: str, csv_path: str | None = None) -> None:
+    """Replace the stored logger export table; optionally also write CSV without rows holding a NULL."""
+    readings.write.mode("overwrite").parquet(table_path)
+    if csv_path:
+        complete = readings.dropna(how="any")
+        if not complete.isEmpty():
+            complete.write.mode("overwrite").option("header", True).csv(csv_path)
