@@ -84,19 +84,22 @@ def upsert_table(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
 
     Returns False (and writes nothing) for an empty batch.
     """
-    batch = dedupe_keys(batch, keys)
-    if batch.isEmpty():
-        return False
-    if not table_exists(spark, path):
-        batch.withColumn(PARTITION, F.to_date(q(ts))).write.partitionBy(PARTITION).parquet(path)
+    batch = dedupe_keys(batch, keys).persist()
+    try:
+        if batch.isEmpty():
+            return False
+        if not table_exists(spark, path):
+            batch.withColumn(PARTITION, F.to_date(q(ts))).write.partitionBy(PARTITION).parquet(path)
+            return True
+        stored = spark.read.parquet(path)
+        touched = batch.select(F.to_date(q(ts)).alias(PARTITION)).distinct()
+        old = stored.join(touched, PARTITION, "left_semi").drop(PARTITION)
+        merged = merge_rows(old, batch, keys).withColumn(PARTITION, F.to_date(q(ts)))
+        stage = scratch_path(spark, "upsert-stage")
+        merged.write.parquet(stage)
+        (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(path))
+        remove_own(spark, stage)
         return True
-    stored = spark.read.parquet(path)
-    touched = batch.select(F.to_date(q(ts)).alias(PARTITION)).distinct()
-    old = stored.join(touched, PARTITION, "left_semi").drop(PARTITION)
-    merged = merge_rows(old, batch, keys).withColumn(PARTITION, F.to_date(q(ts)))
-    stage = scratch_path(spark, "upsert-stage")
-    merged.write.parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
-    remove_own(spark, stage)
-    return True
+    finally:
+        batch.unpersist()
