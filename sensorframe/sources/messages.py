@@ -59,7 +59,8 @@ def decoded_messages(raw: DataFrame) -> DataFrame:
 
     Adds ``m map<string,variant>``. ``{}`` stays (an empty map).
     """
-    firsts = first_delivery(with_text(raw))
+    needed = raw.select("msg_id", "device", "seq", "arrived_at", "payload")
+    firsts = first_delivery(with_text(needed))
     return firsts.withColumn("m", payload_object(F.col("objectJSON"))).where(F.col("m").isNotNull())
 
 
