@@ -39,6 +39,13 @@ def sample_by_hash(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(rows)
 
 
+def windows_of(text: Column, count: int, size: int, whole: int) -> Column:
+    """``count`` evenly spread pieces of ``size`` characters from the first to the last, or a text of at most ``whole`` in one piece."""
+    spare = F.greatest(F.length(text) - size, F.lit(0))
+    pieces = F.array(*[F.substring(text, F.floor(spare * k / max(count - 1, 1)).cast("int") + 1, F.lit(size)) for k in range(count)])
+    return F.when(F.length(text) <= whole, F.array(text)).otherwise(pieces)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary array and the n + 1 offsets of its values; a null has no bytes."""
     if isinstance(texts, pa.ChunkedArray):

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.llm.common import fold, unique_name, utf8
+from sensorframe.llm.hashes import MIX, find, find_from, first_places
 
 ORDER = 4  # characters of the longest n-gram
 DISCOUNT = 0.75
 ALPHABET = 2000  # the share of an unseen character is 1 / ALPHABET of what the single characters leave over
 PIECE = 1 << 15  # characters scored at once; each piece begins with the last ORDER - 1 of the one before
-MIX = np.uint64(0x9E3779B97F4A7C15)
 SPACE = 32
 SLACK = 1.5  # times the highest excess seen among known texts
 
@@ -60,38 +60,6 @@ def grams(x: np.ndarray, n: int) -> np.ndarray:
     return h
 
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each wanted hash in the sorted keys, and whether it is there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-BITS = 18
-
-
-def first_places(keys: np.ndarray) -> np.ndarray:
-    """For each value of the top BITS bits, the place of the first sorted key that has at least these."""
-    return np.searchsorted(keys, np.arange(1 << BITS, dtype=np.uint64) << np.uint64(64 - BITS)).astype(np.int32)
-
-
-def find_from(keys: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As ``find``, stepping on from the first place of the hash's top bits; hashes lie evenly, so steps are few."""
-    if not len(keys):
-        return find(keys, wanted)
-    at = np.minimum(starts[(wanted >> np.uint64(64 - BITS)).astype(np.int64)], len(keys) - 1)
-    known = keys[at] == wanted
-    late = np.flatnonzero(keys[at] < wanted)
-    while len(late):
-        late = late[at[late] < len(keys) - 1]
-        at[late] += 1
-        here = keys[at[late]]
-        known[late] = here == wanted[late]
-        late = late[here < wanted[late]]
-    return at, known
-
-
 @dataclass
 class LanguageModels:
     """For n = 1 to ORDER: sorted n-gram hashes with log probabilities, sorted context hashes with log back-off weights."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.llm.common import fold, runs, sample_by_hash, unique_name, utf8
+from sensorframe.llm.common import fold, runs, sample_by_hash, unique_name, utf8, windows_of
 
 CHUNK = 256  # bytes of a chunk
 WIDTH = 6  # bytes that a filter sees
@@ -159,13 +159,6 @@ def train(windows: list[list[bytes]], labels: np.ndarray, epochs: int = 10, seed
     return network()
 
 
-def windows_of(text: Column, count: int) -> Column:
-    """``count`` evenly spread pieces of CHUNK characters from the first to the last, or the whole of a short text."""
-    spare = F.greatest(F.length(text) - CHUNK, F.lit(0))
-    pieces = F.array(*[F.substring(text, F.floor(spare * k / max(count - 1, 1)).cast("int") + 1, F.lit(CHUNK)) for k in range(count)])
-    return F.when(F.length(text) <= CHUNK, F.array(text)).otherwise(pieces)
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 1500, windows: int = 6, folds: int = 5) -> QualityNet:
     """Train on at most ``sample`` labelled documents of each label, taken by hash; fold 0 never takes part.
 
@@ -175,7 +168,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 1500, windows:
     chosen = sample_by_hash(known.where("quality = 1"), "doc_id", sample).unionByName(
         sample_by_hash(known.where("quality = 0"), "doc_id", sample))
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "quality", windows_of(F.col("text"), windows).alias("windows")).toArrow().sort_by("doc_id"))
+            .select("doc_id", "quality", windows_of(F.col("text"), windows, CHUNK, CHUNK).alias("windows")).toArrow().sort_by("doc_id"))
     texts, good = [[w.encode() for w in x] for x in rows["windows"].to_pylist()], rows["quality"].to_numpy().astype(float)
     return train(texts + short_pieces(texts, 7) + short_pieces(texts, 8), np.tile(good, 3))
 
