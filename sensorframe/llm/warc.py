@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.llm.common import sized_broadcast
 from sensorframe.llm.files import create, publish, read
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -65,8 +66,8 @@ def with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     digests = rows.where(F.octet_length("html") >= least_bytes).select("page_id", F.unhex(F.sha1("html")).alias("sha"))
     kept = digests.groupBy("sha").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = digests.join(kept, "sha").where("page_id != original").select("page_id", "original").distinct()
-    return rows.join(revisits, "page_id", "left")
+    revisits = digests.join(kept, "sha").where("page_id != original").select("page_id", "original").distinct().checkpoint()
+    return rows.join(sized_broadcast(revisits, revisits.count()), "page_id", "left")
 
 
 def cuts(pages: DataFrame, shard_bytes: int) -> list[int]:
