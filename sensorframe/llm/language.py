@@ -166,7 +166,7 @@ def join_languages(names: list[str], models: list[list[dict[str, np.ndarray]]])
             at, _ = find(m.keys[-1], tail)
             logs += m.logs[-1][at] + weights[np.searchsorted(contexts, context)]
         else:
-            logs += weights[0] - np.log(ALPHABET)
+            logs += (weights[0] if len(weights) else 0) - np.log(ALPHABET)
         for i, g in enumerate(models):
             logs[np.searchsorted(keys, g[n]["key"]), i] = g[n]["log"]
         m.keys.append(keys), m.logs.append(logs), m.contexts.append(contexts), m.weights.append(weights)
@@ -215,6 +215,7 @@ def fit_languages(docs: DataFrame, sample: int = 1200, folds: int = 5) -> Langua
 
     part = ", ".join(f"{k}: binary" for k in ("key", "log", "tail", "context", "contexts", "weights"))
     found = sorted(rows.groupBy("lang").applyInPandas(learn, f"lang string, model array<struct<{part}>>, held array<binary>").collect(), key=lambda r: r["lang"])
+    found = [r for r in found if r["model"][0]["key"]]  # a language whose texts have no letter can't be learned
     kinds = {"log": np.float64, "weights": np.float64}
     models = [[{k: np.frombuffer(g[k], kinds.get(k, np.uint64)) for k in g.asDict()} for g in r["model"]] for r in found]
     if not models:
