@@ -12,15 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..columns import null_nan, q
+from ..columns import q
 
 PAYLOAD_TYPE = "map<string,variant>"
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def payload_object(text: Column) -> Column:
     """The payload as ``map<string,variant>``; NULL when missing, malformed or not an object."""
-    parsed = F.from_json(text, PAYLOAD_TYPE)
-    return F.when(parsed.isNotNull(), F.map_from_entries(F.map_entries(parsed)))
+    # Read as the only element of an array: text behind the object then makes the whole malformed.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{PAYLOAD_TYPE}>")
+    only = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    return F.when(only.isNotNull(), F.map_from_entries(F.map_entries(only)))
 
 
 def rejection_reason(text_name: str) -> Column:
@@ -30,10 +33,13 @@ def rejection_reason(text_name: str) -> Column:
     valid JSON of another kind; NULL when the payload is a usable object.
     """
     c = q(text_name)
+    parsed = f"from_json(concat('[', {c}, ']'), 'array<{PAYLOAD_TYPE}>')"
+    whole = f"try_parse_json(concat('[', {c}, ']'))"
     return F.expr(
         f"""CASE WHEN {c} IS NULL THEN 'no_payload'
-                 WHEN from_json({c}, '{PAYLOAD_TYPE}') IS NOT NULL THEN NULL
-                 WHEN try_parse_json({c}) IS NOT NULL THEN 'not_object'
+                 WHEN size({parsed}) = 1 AND get({parsed}, 0) IS NOT NULL THEN NULL
+                 WHEN try_variant_get({whole}, '$[0]', 'variant') IS NOT NULL
+                      AND try_variant_get({whole}, '$[1]', 'variant') IS NULL THEN 'not_object'
                  ELSE 'malformed' END"""
     )
 
@@ -46,8 +52,9 @@ def variant_text(v: Column) -> Column:
 
 
 def text_number(text: Column) -> Column:
-    """Numeric text to double; junk, NaN and empty text give NULL."""
-    return null_nan(text.try_cast("double"))
+    """Plain decimal text to double; all other text (NaN, infinities, type suffixes, hexadecimal) gives NULL."""
+    number = F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def variant_number(v: Column) -> Column:

@@ -7,10 +7,12 @@ from the batch keep their stored values. Applying the same batch twice gives
 the same table.
 
 Storage: the table is partitioned by the UTC date of its time column. Only
-partitions the batch touches are read (a semi-join on the partition column
-lets Spark prune the rest), merged rows are first written to a staging folder
-below the shared checkpoint folder, and then only those partitions are
-overwritten (dynamic partition overwrite). One writer per table is assumed.
+partitions between the batch's first and last date are read, merged rows are
+first written to a staging folder below the shared checkpoint folder, and then
+only the touched partitions are overwritten (dynamic partition overwrite). The
+first write goes the same way, and a folder without data files counts as an
+absent table, so a stopped write is made good by running it again. One writer
+per table is assumed.
 """
 
 from __future__ import annotations
@@ -57,17 +59,19 @@ def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return j.select(*out)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table with the columns of all its files; None if there is none or a stopped write left no data."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+        return spark.read.option("mergeSchema", True).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """A stored table without its partition column."""
-    return spark.read.parquet(path).drop(PARTITION)
+    return spark.read.option("mergeSchema", True).parquet(path).drop(PARTITION)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
@@ -88,16 +92,16 @@ def upsert_table(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
     try:
         if batch.isEmpty():
             return False
-        if not table_exists(spark, path):
-            batch.withColumn(PARTITION, F.to_date(q(ts))).write.partitionBy(PARTITION).parquet(path)
-            return True
-        stored = spark.read.parquet(path)
-        touched = batch.select(F.to_date(q(ts)).alias(PARTITION)).distinct()
-        old = stored.join(touched, PARTITION, "left_semi").drop(PARTITION)
-        merged = merge_rows(old, batch, keys).withColumn(PARTITION, F.to_date(q(ts)))
+        merged, stored = batch, stored_table(spark, path)
+        if stored is not None:
+            day = F.to_date(q(ts))
+            first, last = batch.agg(F.min(day), F.max(day)).first()
+            near = stored.where(F.col(PARTITION).between(F.lit(first), F.lit(last)))
+            old = near.join(batch.select(day.alias(PARTITION)).distinct(), PARTITION, "left_semi").drop(PARTITION)
+            merged = merge_rows(old, batch, keys)
         stage = scratch_path(spark, "upsert-stage")
-        merged.write.parquet(stage)
-        (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged.withColumn(PARTITION, F.to_date(q(ts))).write.parquet(stage)
+        (spark.read.parquet(stage).repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(path))
         remove_own(spark, stage)
         return True

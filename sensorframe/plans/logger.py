@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import job
 from ..sources import logger as src
 from ..sources.tables import read_table
+from .feeds import load_rules
 
 
 def _legacy_charsets(spark: SparkSession) -> None:
@@ -35,6 +36,26 @@ def logger_diagnostics(spark: SparkSession, base: str) -> DataFrame:
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.min("value").alias("min"), F.max("value").alias("max"))
 
 
+@job
+def logger_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly cleaned table of every logger: one column per measured metric, means, with precipitation summed.
+
+    A reading fetched more than once counts once: the latest request wins. Readings outside the metric's plausible range
+    are left out, and an hour without any reading of a metric is NULL there.
+    """
+    rules = load_rules(read_table(spark, base, "metric_rules"), "logger")
+    r = src.decode_readings(read_table(spark, base, "logger_responses")).where((F.col("kind") == "measurement") & F.col("ts").isNotNull())
+    latest = r.groupBy("logger", "channel", "ts").agg(F.max_by(F.struct("value"), F.struct("requested_at", "response_id", "idx")).alias("last"))
+    columns = []
+    for rule in rules:
+        value = F.col("last.value")
+        fits = F.col("channel") == rule.raw_field
+        fits &= (value >= rule.lo) if rule.lo is not None else F.lit(True)
+        fits &= (value <= rule.hi) if rule.hi is not None else F.lit(True)
+        columns.append((F.sum if rule.agg == "sum" else F.avg)(F.when(fits, value)).alias(rule.metric))
+    return latest.groupBy(F.col("logger").alias("device"), F.date_trunc("hour", "ts").alias("timestamp")).agg(*columns)
+
+
 @job
 def logger_csv_import(spark: SparkSession, base: str) -> DataFrame:
     """Landed logger CSV exports as clean UTC readings of temperature, wind, precipitation and radiation."""

@@ -61,6 +61,7 @@ def _isolation_tree(sample: np.ndarray, rng: np.random.Generator, limit: int):
 def isolation_forest(values: np.ndarray, n_trees: int = 100, max_samples: int = 256, seed: int = 42):
     """Fit on ``values``; returns ``score(x) = 0.5 - 2 ** (-E[h(x)] / c(psi))`` as a function."""
     rng = np.random.default_rng(seed)
+    values = np.sort(values)  # the sample must not depend on the order in which rows arrive
     psi = min(max_samples, values.size)
     limit = int(math.ceil(math.log2(max(psi, 2))))
     forest = [_isolation_tree(rng.choice(values, psi, replace=False), rng, limit) for _ in range(n_trees)]
@@ -238,7 +239,9 @@ def _mutual_info(complete: DataFrame, bins: int = 10) -> DataFrame:
 def _correlations(complete: DataFrame) -> DataFrame:
     """Pearson correlation of every feature pair and of each feature with the target, per device, in one pass."""
     pairs = [(a, b) for i, a in enumerate(FEATURES) for b in FEATURES[i + 1:]]
-    aggs = [F.corr(q(a), q(TARGET)).alias(f"t|{a}") for a in FEATURES] + [F.corr(q(a), q(b)).alias(f"{a}|{b}") for a, b in pairs]
+    # NULL for a constant column, which corr() would divide by zero for.
+    corr = lambda a, b: F.try_divide(F.covar_pop(q(a), q(b)), F.stddev_pop(q(a)) * F.stddev_pop(q(b)))
+    aggs = [corr(a, TARGET).alias(f"t|{a}") for a in FEATURES] + [corr(a, b).alias(f"{a}|{b}") for a, b in pairs]
     return complete.groupBy("device").agg(*aggs)
 
 
@@ -255,7 +258,7 @@ def prune_table(complete: DataFrame, threshold: float = 0.7) -> DataFrame:
         for c in pdf.columns:
             if "|" in c:
                 a, b = c.split("|")
-                corr_of[(a, b)] = corr_of[(b, a)] = row[c]
+                corr_of[(a, b)] = corr_of[(b, a)] = None if pd.isna(row[c]) else row[c]
         order = sorted(FEATURES, key=lambda f: (-(mi_of.get(f) or 0.0), f))
         kept = []
         for f in order:

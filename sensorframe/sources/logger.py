@@ -80,8 +80,8 @@ def decode_readings(responses: DataFrame, zone: str = ZONE) -> DataFrame:
     nodes = response_nodes(responses).where(F.col("v").isNotNull())
     vals = nodes.select("response_id", "logger", "requested_at", "position", "channel", "kind",
                         F.posexplode("v").alias("idx", "__v"))
-    first_local = F.to_timestamp(F.col("__v._t"), "yyyyMMdd'T'HH:mm:ss")
-    delta = F.when(F.col("idx") == 0, F.lit(0)).otherwise(F.substring(F.col("__v._t"), 2, 100).try_cast("long"))
+    first_local = F.try_to_timestamp(F.col("__v._t"), F.lit("yyyyMMdd'T'HH:mm:ss"))
+    delta = F.when(F.col("idx") == 0, F.lit(0)).otherwise(F.expr("substring(__v._t, 2)").try_cast("long"))
     vals = vals.withColumn("__delta", delta).withColumn(
         "__start", F.when(F.col("idx") == 0, local_to_utc_later(first_local, zone)))
     w = Window.partitionBy("response_id", "position").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
@@ -119,7 +119,7 @@ def export_lines(exports: DataFrame, charset: str = "windows-1253") -> DataFrame
 
 def _cell(name: str):
     pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    return F.when(pos > 0, F.element_at(F.col("cells"), F.greatest(pos, F.lit(1))))
+    return F.when(pos > 0, F.get(F.col("cells"), pos - 1))
 
 
 def import_exports(exports: DataFrame, zone: str = ZONE) -> DataFrame:
@@ -127,15 +127,21 @@ def import_exports(exports: DataFrame, zone: str = ZONE) -> DataFrame:
 
     A temperature, wind or precipitation cell containing '*' is NULL; a
     pyranometer cell containing '*' is 0.0. In the repeated autumn hour the
-    first pass in file order is the earlier instant and the second the later.
+    first pass in file order is the earlier instant and the second the later;
+    the second begins where the clock steps back. Missing cells and times that
+    can't be read give NULL.
     """
     lines = export_lines(exports)
-    local = F.to_timestamp(F.concat_ws(" ", _cell("Date"), _cell("Time")), "yyyy-MM-dd HH:mm:ss")
+    local = F.try_to_timestamp(F.concat_ws(" ", _cell("Date"), _cell("Time")), F.lit("yyyy-MM-dd HH:mm:ss"))
     lines = lines.withColumn("__local", local)
-    pass_no = F.row_number().over(Window.partitionBy("path", "__local").orderBy("line"))
-    lines = lines.withColumn("__pass", F.when(is_ambiguous(F.col("__local"), zone), pass_no).otherwise(F.lit(1)))
+    in_file = Window.partitionBy("path").orderBy("line")
+    before = F.last("__local", ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    twice = is_ambiguous(F.col("__local"), zone)
+    # A step back within the repeated hour, or onto the same time, begins its second pass.
+    lines = lines.withColumn("__back", F.coalesce(twice & (F.col("__local") <= before), F.lit(False)))
+    second = twice & F.max("__back").over(in_file)
     early = local_to_utc(F.col("__local"), zone)
-    ts = F.when(F.col("__pass") >= 2, early + F.expr("INTERVAL 1 HOUR")).otherwise(early)
+    ts = F.when(second, early + F.expr("INTERVAL 1 HOUR")).otherwise(early)
     out = []
     for header, name in CSV_COLUMNS.items():
         c = _cell(header)

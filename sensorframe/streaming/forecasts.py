@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import keep_latest
-from ..operators.upsert import read_stored, table_exists, upsert_table
+from ..operators.upsert import stored_table, upsert_table, read_stored
 from ..session import job
 from ..sources.forecasts import flatten_flat
 from ..sources.tables import table_path
@@ -19,9 +19,10 @@ OUT = ["site", "timestamp", "fetched_at", "response_id", "temp", "pressure", "hu
 
 def newer_only(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """Rows that beat what the table holds for their (site, timestamp): later fetch, then higher response id."""
-    if not table_exists(spark, table):
+    held = stored_table(spark, table)
+    if held is None:
         return rows
-    stored = read_stored(spark, table).join(rows.select("site", "timestamp").distinct(), ["site", "timestamp"], "left_semi")
+    stored = held.join(rows.select("site", "timestamp").distinct(), ["site", "timestamp"], "left_semi")
     both = rows.unionByName(stored.select(*rows.columns))
     return keep_latest(both, ["site", "timestamp"], ["fetched_at", "response_id"])
 

@@ -1,7 +1,6 @@
 """Hand-computed cases for the building blocks. All rows are made up for the tests."""
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import Window
@@ -222,4 +221,3 @@ def test_describe_matches_pandas(spark):
 def test_hourly_metrics_are_the_stored_columns(spark, sf):
     hw = spark.read.parquet(f"{sf}/hourly_weather.parquet")
     assert hw.columns == ["device", "timestamp", *HOURLY_METRICS]
-    assert not math.isnan(0.0)
