@@ -287,4 +287,4 @@ def read_tokens(manifest: DataFrame) -> DataFrame:
                 sums = [crc32(ids[b - n : b].tobytes()) for b, n in zip(ends.tolist(), lengths.tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(base + ends - lengths), pa.array(lengths), pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return placed.repartition("file").mapInArrow(scan, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(max(1, manifest.count())).mapInArrow(scan, "doc_id long, start long, n_tokens long, ids_crc32 long")

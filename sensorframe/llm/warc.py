@@ -174,4 +174,4 @@ def read_warc(manifest: DataFrame) -> DataFrame:
                         rows.append((page_of(head["WARC-Record-ID"]), head["WARC-Target-URI"], int(http.rpartition(b"Content-Length: ")[2]), found, head["WARC-Type"], of and page_of(of)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), FOUND)], schema=FOUND)
 
-    return manifest.select("file").repartition("file").mapInArrow(scan, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(scan, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
