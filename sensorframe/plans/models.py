@@ -310,14 +310,26 @@ def feature_selection_regression(spark: SparkSession, base: str, threshold: floa
     """Select features on training rows, standardise, fit a 100-tree forest and predict the hold-out rows.
 
     Selection keeps the survivors of correlation pruning (more mutual
-    information wins); they are ranked by boosted-tree importance and the
-    selection is written to ``selected_path`` when given.
+    information wins) and ranks them by boosted-tree importance. The selection
+    (device, feature, importance, rank) is recorded at ``selected_path``, by
+    default in a fresh folder below the shared one.
     """
     rows = _training(spark, base)
-    kept = prune_table(rows.where(F.col("split") == "train").drop("split", "row_number"), threshold).where("kept")
-    if selected_path:
-        kept.write.mode("overwrite").parquet(selected_path)
-    chosen = kept.groupBy("device").agg(F.collect_list("feature").alias("features"))
+    training = rows.where(F.col("split") == "train").drop("split", "row_number")
+    kept = prune_table(training, threshold).where("kept").groupBy("device").agg(F.sort_array(F.collect_list("feature")).alias("features"))
+
+    def rank(pdf: pd.DataFrame) -> pd.DataFrame:
+        feats = list(pdf["features"].iloc[0])
+        pdf = pdf.sort_values("timestamp")
+        found = pd.DataFrame({"device": pdf["device"].iloc[0], "feature": feats,
+                              "importance": trees.boosted_importance(pdf[feats].to_numpy(float), pdf[TARGET].to_numpy(float))})
+        found = found.sort_values(["importance", "feature"], ascending=[False, True])
+        return found.assign(rank=range(1, len(feats) + 1))
+
+    path = selected_path or scratch_path(spark, "selected-features")
+    (training.join(kept, "device").groupBy("device").applyInPandas(rank, "device string, feature string, importance double, rank int")
+     .write.mode("overwrite").parquet(path))
+    chosen = spark.read.parquet(path).groupBy("device").agg(F.collect_list("feature").alias("features"))
     data = rows.join(chosen, "device")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import os
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from sensorframe.functions.payloads import rejection_reason, text_number
 from sensorframe.operators.upsert import read_stored, upsert_table
 from sensorframe.plans.logger import _legacy_charsets, logger_hourly
-from sensorframe.plans.models import prune_table
+from sensorframe.plans.models import feature_selection_regression, prune_table
 from sensorframe.plans.weather import daily_weather_local, sensor_flatlines
 from sensorframe.columns import HOURLY_METRICS
 from sensorframe.sources.logger import import_exports
@@ -69,6 +70,14 @@ def test_a_constant_feature_stops_nothing(spark):
     assert len(kept) == 7 and kept[HOURLY_METRICS[2]].kept and kept[HOURLY_METRICS[2]].corr_target is None
 
 
+def test_selected_features_are_ranked_and_recorded(spark, sf, workdir):
+    path = os.path.join(workdir, "selected")
+    assert feature_selection_regression(spark, sf, selected_path=path).count() > 0
+    for device, rows in groupby(spark.read.parquet(path).orderBy("device", "rank").collect(), key=lambda r: r.device):
+        rows = list(rows)
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and all(a.importance >= b.importance for a, b in zip(rows, rows[1:]))
+
+
 def test_flatlines_match_the_reference(spark, sf):
     with open(os.path.join(os.path.dirname(__file__), "..", "sensorframe", "plans", "sensor_flatlines.sql")) as f:
         assert_same(sensor_flatlines(spark, sf), duck(sf), f.read())
