@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ..columns import q
 
 PAYLOAD_TYPE = "map<string,variant>"
+#: From the end of the last number to the next one: strings and anything that is neither string nor number come first.
+NEXT_NUMBER = r'\G((?:[^"\-0-9]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
 DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
@@ -87,6 +89,33 @@ def flat_entries(m: Column) -> Column:
     )
 
 
+def _texts(json: Column) -> Column:
+    parsed = F.from_json(json, "map<string,string>")
+    return F.when(parsed.isNotNull(), F.map_from_entries(F.map_entries(parsed)))
+
+
+def flat_texts(text: Column) -> Column:
+    """The fields of a usable payload as ``array<struct<key:string, text:string>>``, flattened one level.
+
+    Scalars are the text that landed: ``0.000`` stays ``0.000``, a string loses its quotes, JSON null is NULL.
+    Deeper objects and arrays are compact JSON.
+    """
+    def landed(quoted: Column, value: Column) -> Column:
+        plain = variant_text(value)
+        return F.when(text_number(plain).isNotNull(), quoted).otherwise(plain).alias("text")
+
+    # With its numbers quoted, a payload read as strings gives them back unchanged.
+    quoted = _texts(F.regexp_replace(text, NEXT_NUMBER, '$1"$2"'))
+
+    def fields(e: Column) -> Column:
+        inner = _inner_object(e["value"])
+        nested = F.transform(F.map_entries(inner), lambda c: F.struct(
+            F.concat(e["key"], F.lit("."), c["key"]).alias("key"), landed(_texts(quoted[e["key"]])[c["key"]], c["value"])))
+        return F.when(inner.isNotNull(), nested).otherwise(F.array(F.struct(e["key"].alias("key"), landed(quoted[e["key"]], e["value"]))))
+
+    return F.flatten(F.transform(F.map_entries(payload_object(text)), fields))
+
+
 def field_value(m: Column, raw_field: str) -> Column:
     """The variant under a flattened field name; ``parent.child`` reaches one level down."""
     direct = m.getItem(raw_field)

@@ -15,7 +15,10 @@ from ..operators import profile
 from ..operators.fill import forward_fill
 from ..operators.grid import tick_grid
 from ..session import job
+from ..sources.scores import newest_scores
 from ..sources.tables import read_table
+from .feeds import feed_unfilled_hourly
+from .forecasts import forecast_flat_ingest, forecast_nested_ingest
 
 
 def scores(spark: SparkSession, base: str) -> DataFrame:
@@ -126,3 +129,45 @@ def accuracy_seasonality(spark: SparkSession, base: str, column: str = "average_
     df = scores(spark, base)
     daily = daily_asof(df.select("name", "time", column), "name", "time", column)
     return seasonal_decompose(daily, "name", "time", column, period)
+
+
+@job
+def score_csv_import(spark: SparkSession, base: str, columns: tuple[str, ...] = ("average_accuracy",)) -> DataFrame:
+    """Chosen columns of the landed score files as one series table, the latest export of each day winning."""
+    return newest_scores(read_table(spark, base, "score_exports"), list(columns))
+
+
+def daily_scores(hours: DataFrame) -> DataFrame:
+    """Daily extremes of forecast and observed hours, their relative errors and the average accuracy.
+
+    ``hours`` has source, site, timestamp, temp, wind_speed, air_temperature, windspeed and gust_windspeed. An hour that
+    lacks any of them doesn't count. An observed extreme of 0 leaves its error and the average NULL.
+    """
+    figures = {
+        "actual_max_temperature": F.max("air_temperature"), "actual_min_temperature": F.min("air_temperature"),
+        "actual_wind_speed": F.max("windspeed"), "actual_wind_gust_speed": F.max("gust_windspeed"),
+        "forecasted_max_temperature": F.max("temp"), "forecasted_min_temperature": F.min("temp"),
+        "forecasted_wind_speed": F.max("wind_speed"),
+    }
+    daily = hours.dropna().groupBy("source", "site", F.date_trunc("day", "timestamp").alias("time")).agg(
+        F.count("*").cast("int").alias("hours"), *[f.alias(name) for name, f in figures.items()])
+
+    def error(actual: str, forecast: str) -> Column:
+        return F.abs(F.col(actual) - F.col(forecast)) / F.nullif(F.abs(F.col(actual)), F.lit(0.0)) / 100
+
+    errors = {x: error(f"actual_{x}", f"forecasted_{x}") for x in ("max_temperature", "min_temperature", "wind_speed")}
+    errors["wind_gust_speed"] = error("actual_wind_gust_speed", "forecasted_wind_speed")  # gusts aren't forecast by all sources
+    scored = daily.select("*", *[e.alias(name) for name, e in errors.items()])
+    return scored.withColumn("average_accuracy", 100 - sum(F.col(name) for name in errors) / len(errors))
+
+
+@job
+def forecast_accuracy_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Both forecast sources scored against the stations of each site, by UTC day."""
+    hour = ["site", "timestamp", "temp"]
+    flat = forecast_flat_ingest(spark, base).select(F.lit("flat").alias("source"), *hour, "wind_speed")
+    nested = forecast_nested_ingest(spark, base).select(F.lit("nested").alias("source"), *hour, (F.col("wind_speed") / 3.6).alias("wind_speed"))
+    raw, devices, rules = (read_table(spark, base, t) for t in ("raw_messages", "devices", "metric_rules"))
+    observed = feed_unfilled_hourly(raw, devices, rules, "weather_station").join(devices.select("device", "site"), "device")
+    observed = observed.groupBy("site", "timestamp").agg(*[F.avg(c).alias(c) for c in ("air_temperature", "windspeed", "gust_windspeed")])
+    return daily_scores(flat.unionByName(nested).join(observed, ["site", "timestamp"]))
