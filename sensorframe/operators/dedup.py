@@ -37,8 +37,3 @@ def first_delivery(raw: DataFrame, id_col: str = "msg_id", seq_col: str = "seq")
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the whole row with the greatest ``order`` wins, NULLs included."""
     return _pick(df, list(keys), list(order), newest=True)
-
-
-def keep_earliest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the whole row with the smallest ``order`` wins."""
-    return _pick(df, list(keys), list(order), newest=False)

@@ -24,10 +24,6 @@ def minmax_apply(long: DataFrame, params: DataFrame, keys: Sequence[str], value:
     return j.withColumn(out, (F.col(q(value)) - F.col("lo")) / F.col("range"))
 
 
-def minmax_inverse(scaled: Column, lo: Column, rng: Column) -> Column:
-    return lo + scaled * rng
-
-
 def standard_params(long: DataFrame, keys: Sequence[str], value: str = "value", fit_rows: Column | None = None) -> DataFrame:
     """``mean`` and population ``std`` per series over the fitting rows."""
     rows = long if fit_rows is None else long.where(fit_rows)

@@ -58,10 +58,9 @@ def block_frames(df: DataFrame, keys: Sequence[str], idx: str, before: int, afte
     Adds ``__block`` and ``__home`` (True on rows that belong to the block).
     Rows near a block edge are copied into the neighbouring block as context,
     so a window partitioned by (keys, ``__block``) over ``idx`` sees whole frames
-    for every home row. ``block`` must exceed ``before + after``.
+    for every home row. A block holds at least twice as many rows as a frame.
     """
-    if block <= before + after:
-        raise ValueError("block must be larger than the frame")
+    block = max(block, 2 * (before + after))
     blk = F.floor((F.col(q(idx)) - 1) / block).cast("long")
     pos = (F.col(q(idx)) - 1) - blk * block
     home = df.withColumn("__block", blk).withColumn("__home", F.lit(True))

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..columns import HOURLY_METRICS, q
 from ..operators import profile
+from ..operators.series import top_k
 from ..session import job, scratch_path
 from ..sources.sinks import write_report
 from . import trees
@@ -59,21 +61,36 @@ def _isolation_tree(sample: np.ndarray, rng: np.random.Generator, limit: int):
 
 
 def isolation_forest(values: np.ndarray, n_trees: int = 100, max_samples: int = 256, seed: int = 42):
-    """Fit on ``values``; returns ``score(x) = 0.5 - 2 ** (-E[h(x)] / c(psi))`` as a function."""
+    """Fit on ``values``; returns ``score(x) = 0.5 - 2 ** (-E[h(x)] / c(psi))`` as (edges, the score from each edge on).
+
+    The first score holds below the first edge.
+    """
     rng = np.random.default_rng(seed)
     values = np.sort(values)  # the sample must not depend on the order in which rows arrive
     psi = min(max_samples, values.size)
     limit = int(math.ceil(math.log2(max(psi, 2))))
     forest = [_isolation_tree(rng.choice(values, psi, replace=False), rng, limit) for _ in range(n_trees)]
-    norm = _c(psi) if psi > 1 else 1.0
+    edges = np.unique(np.concatenate([e for e, _ in forest]))
+    points = np.concatenate([[-np.inf], edges])
+    depth = sum(lengths[np.searchsorted(e, points, side="right")] for e, lengths in forest) / n_trees
+    return edges, 0.5 - np.power(2.0, -depth / (_c(psi) if psi > 1 else 1.0))
+
+
+def isolation_forests(long: DataFrame, n_trees: int = 100, max_samples: int = 256, seed: int = 42) -> DataFrame:
+    """The forest of each (device, metric) as ``edges`` and ``scores``.
 
-    def score(x: np.ndarray) -> np.ndarray:
-        h = np.zeros(x.shape[0])
-        for e, lengths in forest:
-            h += lengths[np.searchsorted(e, x, side="right")]
-        return 0.5 - np.power(2.0, -(h / n_trees) / norm)
+    The trees draw their samples from the ``n_trees * max_samples`` readings with the smallest hash of their time, which
+    is every reading of a shorter series. So a series of any length is fitted in bounded memory, and alike on every run.
+    """
+    by_hash = Window.partitionBy("device", "metric").orderBy(F.xxhash64("timestamp", F.lit(seed)), "timestamp")
+    drawn = long.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= n_trees * max_samples)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        edges, scores = isolation_forest(pdf["value"].to_numpy(dtype=float), n_trees, max_samples, seed)
+        return pdf.iloc[:1][["device", "metric"]].assign(edges=[edges], scores=[scores])
 
-    return score
+    schema = "device string, metric string, edges array<double>, scores array<double>"
+    return drawn.select("device", "metric", "value").groupBy("device", "metric").applyInPandas(fit, schema)
 
 
 def _complete_long(spark: SparkSession, base: str) -> DataFrame:
@@ -85,15 +102,24 @@ def _complete_long(spark: SparkSession, base: str) -> DataFrame:
 def isolation_anomaly_report(spark: SparkSession, base: str, n_trees: int = 100, max_samples: int = 256,
                              seed: int = 42) -> DataFrame:
     """Every kept reading scored by its series' isolation forest; ``outlier`` when the score is negative."""
-    long = _complete_long(spark, base)
+    return score_readings(_complete_long(spark, base), n_trees, max_samples, seed)
+
+
+def score_readings(long: DataFrame, n_trees: int = 100, max_samples: int = 256, seed: int = 42) -> DataFrame:
+    """Readings with their scores. A task scores one year of a series, so long series spread over many tasks."""
+    year = F.year("timestamp").alias("year")
+    readings = long.select("device", "metric", "timestamp", "value", year)
+    years = long.select("device", "metric", year).distinct()
+    forests = isolation_forests(long, n_trees, max_samples, seed).join(years, ["device", "metric"])
 
-    def fit_score(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = pdf["value"].to_numpy(dtype=float)
-        s = isolation_forest(v, n_trees, max_samples, seed)(v)
-        return pdf.assign(score=s, outlier=s < 0)
+    def score(rows: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
+        at = np.searchsorted(forest["edges"].iloc[0], rows["value"].to_numpy(dtype=float), side="right")
+        scores = np.asarray(forest["scores"].iloc[0])[at]
+        return rows.drop(columns="year").assign(score=scores, outlier=scores < 0)
 
+    keys = ["device", "metric", "year"]
     schema = "device string, metric string, timestamp timestamp, value double, score double, outlier boolean"
-    return long.select("device", "metric", "timestamp", "value").groupBy("device", "metric").applyInPandas(fit_score, schema)
+    return readings.groupBy(*keys).cogroup(forests.groupBy(*keys)).applyInPandas(score, schema)
 
 
 @job
@@ -101,25 +127,19 @@ def isolation_outlier_ranges(spark: SparkSession, base: str, grid: int = 1000, n
                              max_samples: int = 256, seed: int = 42) -> DataFrame:
     """Value ranges each series' isolation forest calls outlying, from an even grid between its min and max."""
     long = _complete_long(spark, base)
+    extent = long.groupBy("device", "metric").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
 
-    def ranges(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = pdf["value"].to_numpy(dtype=float)
-        xs = np.linspace(v.min(), v.max(), grid)
-        out = isolation_forest(v, n_trees, max_samples, seed)(xs) < 0
-        rows, start = [], None
-        for i, flag in enumerate(out):
-            if flag and start is None:
-                start = i
-            if start is not None and (not flag or i == len(out) - 1):
-                end = i if flag else i - 1
-                rows.append((xs[start], xs[end]))
-                start = None
-        key = pdf.iloc[0]
-        return pd.DataFrame({"device": key["device"], "metric": key["metric"],
-                             "lower": [r[0] for r in rows], "upper": [r[1] for r in rows]})
+    def ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for series in batch.itertuples():
+                xs = np.linspace(series.lo, series.hi, grid)
+                out = np.asarray(series.scores)[np.searchsorted(series.edges, xs, side="right")] < 0
+                turns = np.flatnonzero(np.diff(out, prepend=False, append=False))  # first of a range, first after it
+                yield pd.DataFrame({"device": series.device, "metric": series.metric,
+                                    "lower": xs[turns[::2]], "upper": xs[turns[1::2] - 1]})
 
     schema = "device string, metric string, lower double, upper double"
-    return long.select("device", "metric", "value").groupBy("device", "metric").applyInPandas(ranges, schema)
+    return isolation_forests(long, n_trees, max_samples, seed).join(extent, ["device", "metric"]).mapInPandas(ranges, schema)
 
 
 def write_isolation_reports(spark: SparkSession, base: str, out_dir: str) -> None:
@@ -182,8 +202,10 @@ def reconstruction_anomaly_report(spark: SparkSession, base: str, steps: int = 2
     if train_model:
         fit_reconstructors(spark, base, steps, test_rows).write.mode("overwrite").parquet(path)
     params = spark.read.parquet(path)
-    hw = with_last_rows_split(complete_rows(hourly_weather(spark, base)), test_rows)
-    long = profile.long_form(hw, ["device", "timestamp", "split"], HOURLY_METRICS)
+    # Only the test hours and the window before the first of them take part.
+    recent = top_k(complete_rows(hourly_weather(spark, base)), ["device"], "timestamp", test_rows + steps)
+    recent = recent.withColumn("split", F.when(F.col("rank") <= test_rows, "test").otherwise("train"))
+    long = profile.long_form(recent, ["device", "timestamp", "split"], HOURLY_METRICS)
 
     def score(data: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
         cols = ["device", "metric", "timestamp", "value", "loss", "threshold", "anomaly"]

@@ -218,13 +218,12 @@ def horizon_windows(spark: SparkSession, base: str, history: int = 720, step: in
     hw = hourly_weather(spark, base).dropna(how="any", subset=feats).select("device", "timestamp", *feats)
     numbered = ordinal(hw, ["device"], "timestamp", out="__i")
     blocks = block_frames(numbered, ["device"], "__i", before=history, after=horizon - 1)
-    back = Window.partitionBy("device", "__block").orderBy("__i").rowsBetween(-history, -1)
-    ahead = Window.partitionBy("device", "__block").orderBy("__i").rowsBetween(0, horizon - 1)
-    vec = F.array(*[F.col(c) for c in feats])
-    framed = (blocks.withColumn("__hist", F.collect_list(F.struct(F.col("__i").alias("i"), vec.alias("v"))).over(back))
-              .withColumn("label", F.collect_list("air_temperature").over(ahead))
-              .where("__home"))
-    framed = framed.where((F.size("__hist") == history) & (F.size("label") == horizon))
-    # Keep every step-th history row, starting at the oldest.
-    hist = F.transform(F.filter("__hist", lambda e: ((e["i"] - (F.col("__i") - history)) % step) == 0), lambda e: e["v"])
-    return framed.select("device", "timestamp", hist.alias("history"), "label")
+    by_time = Window.partitionBy("device", "__block").orderBy("__i")
+    # Each row collects every step-th row up to itself; the window of row i is the one that ended a few rows before it.
+    size = -(-history // step)
+    strided = Window.partitionBy("device", "__block", F.col("__i") % step).orderBy("__i").rowsBetween(1 - size, 0)
+    framed = (blocks.withColumn("label", F.collect_list("air_temperature").over(by_time.rowsBetween(0, horizon - 1)))
+              .withColumn("__upto", F.collect_list(F.array(*feats)).over(strided))
+              .withColumn("history", F.lag("__upto", history - (size - 1) * step).over(by_time)))
+    framed = framed.where(F.col("__home") & (F.size("history") == size) & (F.size("label") == horizon))
+    return framed.select("device", "timestamp", "history", "label")

@@ -16,10 +16,6 @@ from ..operators.dedup import first_delivery
 from .tables import read_table
 
 
-def read_messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "raw_messages")
-
-
 def with_text(raw: DataFrame) -> DataFrame:
     """Lift the payload text to a top-level ``objectJSON`` column (NULL when the payload is NULL)."""
     return raw.withColumn("objectJSON", F.col("payload.objectJSON")).drop("payload")

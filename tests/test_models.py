@@ -57,6 +57,21 @@ def test_isolation_flags_planted_spikes(spark, workdir):
     assert not ((ranges["lower"] <= scored["value"].median()) & (ranges["upper"] >= scored["value"].median())).any()
 
 
+def test_isolation_scores_ignore_row_order_and_series_length(spark):
+    """Made-up series of 5,000 hours; 10 trees of 32 readings draw from 320 of them."""
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"device": "st", "metric": "m", "timestamp": pd.date_range("2022-01-01", periods=5000, freq="h"),
+                         "value": np.append(rng.normal(0, 1, 4999), 60.0)})
+    found = []
+    for order in (rows, rows.sample(frac=1, random_state=1)):
+        df = spark.createDataFrame(order).repartition(7)
+        found.append(models.score_readings(df, n_trees=10, max_samples=32).toPandas().sort_values("timestamp", ignore_index=True))
+    pd.testing.assert_frame_equal(*found)
+    assert len(found[0]) == 5000 and found[0]["outlier"].iloc[-1]
+    # The spike is not among the drawn readings, so it scores as the largest of these does.
+    assert not found[0]["outlier"][rows["value"].abs() < 0.5].any()
+
+
 def test_planted_copy_is_kept_ranked_first_and_predicts(spark, workdir):
     base = build_hourly(spark, os.path.join(workdir, "copy"), n=800, copy_target_into="solar_radiation")
     kept = {r.feature: r.kept for r in models.prune_correlated_features(spark, base).collect()}
