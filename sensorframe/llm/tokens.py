@@ -8,8 +8,10 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
+#: The letters among PLAIN's characters; naming them is faster than asking for the class of each.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏͰ-ͳΑ-ΡΣ-ωА-я"
 #: How the vocabulary splits a text before merging; each piece is encoded by itself.
-SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+SPLIT = re.compile(rf" ?[{LETTERS}]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
 #: Pieces that take part in a text whose characters the two splitting rules may class differently go through the library.
 PLAIN = re.compile(r"[\t\n\r\x20-\x7E¡-©«-¬®-±¿-ɏͰ-ͳΑ-ΡΣ-ωА-я–-…]*")
 MEMO = 400_000  # pieces remembered by a worker; beyond that it starts afresh
