@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,7 +15,7 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ɏͰ-ͳΑ-ΡΣ-ωА-я"
 SPLIT = re.compile(rf" ?[{LETTERS}]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
 #: Pieces that take part in a text whose characters the two splitting rules may class differently go through the library.
 PLAIN = re.compile(r"[\t\n\r\x20-\x7E¡-©«-¬®-±¿-ɏͰ-ͳΑ-ΡΣ-ωА-я–-…]*")
-MEMO = 400_000  # pieces remembered by a worker; beyond that it starts afresh
+MEMO = 1_000_000  # pieces remembered by a worker; beyond that it starts afresh
 
 
 def byte_letters() -> dict[int, str]:
@@ -41,7 +42,7 @@ class TokenEncoder:
         if len(self.memo) >= MEMO:
             self.memo.clear()
         tokens = self.merge(piece.encode().decode("latin-1").translate(self.letters))
-        ids = self.memo[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+        ids = self.memo[piece] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         return ids
 
     def encode(self, text: str) -> bytes:
