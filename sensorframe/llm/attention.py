@@ -1,9 +1,9 @@
-"""A small causal self-attention model over subword ids, trained and run in numpy.
+"""A small causal self-attention model over subword ids, in numpy, and how it is mixed with counted runs of ids.
 
 The model predicts the next id's class: common ids have a class of their own, the others share theirs by frequency. Within
-a class ids have fixed shares. How often an id followed the one before, and the two before, in the training text is mixed
-in, with weights that depend on how often those were seen and that are fitted on text kept back. Long texts pass in windows that overlap,
-so that every id is scored once and, but for a text's first ones, with at least WINDOW - STRIDE ids before it.
+a class ids have fixed shares. How often an id followed the one before, and the two before, is mixed in with weights that
+depend on how often those were seen. Long texts pass in windows that overlap, so that every id is scored once and, but for
+a text's first ones, with at least WINDOW - STRIDE ids before it.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from sensorframe.llm.hashes import MIX, find_from, first_places
-
 WINDOW = 64
 STRIDE = 48
 WIDTH = 32
@@ -23,40 +21,11 @@ OWN = 208  # classes that hold a single id
 PAST = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
-@dataclass
-class Shares:
-    """How often the last id of a run followed the others, by the sorted hashes of the runs."""
-
-    keys: np.ndarray
-    starts: np.ndarray
-    values: np.ndarray
-
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Shares of the wanted runs, 0 for unseen ones, and the places of the seen ones (-1: unseen)."""
-        if not len(self.keys):
-            return np.zeros(len(wanted)), np.full(len(wanted), -1)
-        at, known = find_from(self.keys, self.starts, wanted.astype(np.uint64) * MIX)
-        return np.where(known, self.values[at], 0), np.where(known, at, -1)
-
-
-def shares(runs: np.ndarray, values: np.ndarray) -> tuple[Shares, np.ndarray]:
-    """The shares in order of their hashes, and that order."""
-    keys = runs.astype(np.uint64) * MIX
-    order = np.argsort(keys)
-    return Shares(keys[order], first_places(keys[order]), values[order].astype(np.float32)), order
-
-
 @dataclass
 class AttentionModel:
-    end_id: int
     class_of: np.ndarray  # of each id
     log_share: np.ndarray  # of each id within its class
     weights: dict[str, np.ndarray]
-    pairs: Shares
-    pair_row: np.ndarray  # for each pair the row of ``mix`` that triples which begin with it take
-    triples: Shares  # those seen twice at least
-    seen: np.ndarray  # for each id the row of ``mix`` that pairs which begin with it take
-    mix: np.ndarray  # weights of (pairs, triples) by the power of two of what came before
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -121,60 +90,36 @@ def classes_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return class_of, np.log(smooth / np.bincount(class_of, smooth, CLASSES)[class_of])
 
 
-def train(texts: list[np.ndarray], size: int, end_id: int, steps: int = 400, seed: int = 11) -> AttentionModel:
-    """Fit on id arrays that each begin and end with ``end_id``; every tenth is kept back for the mixture.
-
-    ``size`` is the number of ids. Without texts all ids are about equally likely.
-    """
+def new_model(counts: np.ndarray, class_of: np.ndarray, log_share: np.ndarray, follow: np.ndarray, seed: int = 11) -> AttentionModel:
+    """An untrained model that predicts by the last class alone; ``follow`` counts pairs of classes, ``counts`` ids."""
     rng = np.random.default_rng(seed)
-    held = texts[::10]
-    texts = [t for i, t in enumerate(texts) if i % 10] or texts
-    ids = np.concatenate([np.array([end_id, end_id]), *texts]).astype(np.int64)
-    counts = np.bincount(ids, minlength=size).astype(float)
-    class_of, log_share = classes_of(counts)
-    x = class_of[ids]
-    follow = np.bincount(x[:-1] * CLASSES + x[1:], minlength=CLASSES**2).reshape(CLASSES, CLASSES)
-    prior = np.bincount(x, minlength=CLASSES) + 0.5
+    prior = np.bincount(class_of, counts, CLASSES) + 0.5
     draw = lambda *shape: rng.normal(0, 0.08, shape)
     p = {
         "embed": draw(CLASSES, WIDTH), "place": draw(WINDOW, WIDTH) * 0.2, "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH), "value": draw(WIDTH, WIDTH),
         "join": draw(WIDTH, WIDTH), "up": draw(WIDTH, 2 * WIDTH), "up_bias": np.zeros(2 * WIDTH), "down": draw(2 * WIDTH, WIDTH), "out": draw(WIDTH, CLASSES) * 0.2,
         "follow": np.log((follow + 20 * prior / prior.sum()) / (follow.sum(1, keepdims=True) + 20)),
     }
-    p = {k: v.astype(np.float32) for k, v in p.items()}
+    return AttentionModel(class_of, log_share, {k: v.astype(np.float32) for k, v in p.items()})
+
+
+def improve(weights: dict[str, np.ndarray], windows: np.ndarray, steps: int, done: float = 0.0, until: float = 1.0, seed: int = 11) -> dict[str, np.ndarray]:
+    """Weights after ``steps`` steps on rows of WINDOW + 1 classes; the rate falls as training goes from ``done`` to ``until``."""
+    rng, p = np.random.default_rng(seed), {k: v.copy() for k, v in weights.items()}
     first, second = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}
-    steps = steps if len(x) > 4 * WINDOW else 0
     for step in range(steps):
-        rate = np.float32(0.006 * (1 - step / steps) + 0.0003)
-        at = rng.integers(0, len(x) - WINDOW - 1, 32)[:, None] + np.arange(WINDOW)
-        for name, g in gradients(p, x[at], x[at + 1]).items():
+        rate = np.float32(0.006 * (1 - done - (until - done) * step / steps) + 0.0003)
+        x = windows[rng.integers(0, len(windows), 32)].astype(np.int64)
+        for name, g in gradients(p, x[:, :-1], x[:, 1:]).items():
             first[name] = 0.9 * first[name] + 0.1 * g
             second[name] = 0.98 * second[name] + 0.02 * g * g
             slope = first[name] / (1 - 0.9 ** (step + 1)) / (np.sqrt(second[name] / (1 - 0.98 ** (step + 1))) + 1e-7)
             p[name] -= (rate * (0.3 if name == "follow" else 1) * slope).astype(np.float32)
-    pairs, often = np.unique(ids[:-1] << 32 | ids[1:], return_counts=True)
-    before = np.bincount(ids[:-1], minlength=size)
-    triples, count = np.unique(ids[:-2] << 40 | ids[1:-1] << 20 | ids[2:], return_counts=True)
-    triples, count = triples[count > 1], count[count > 1]
-    share = count / often[np.searchsorted(pairs, triples >> 40 << 32 | triples >> 20 & 0xFFFFF)]
-    row = lambda n: np.minimum(np.log2(n + 1).astype(np.int64), ROWS - 1)
-    by_pair, order = shares(pairs, often / before[pairs >> 32])
-    model = AttentionModel(end_id, class_of, log_share, p, by_pair, row(often)[order], shares(triples, share)[0], row(before), np.full((2, ROWS), 0.3))
-    found = [parts(model, t) for t in held]
-    if found:
-        attention, pair, triple, one, two = (np.concatenate(c) for c in zip(*found))
-        for _ in range(12):  # expectation maximisation of the weights
-            low = model.mix[0][one] * pair + (1 - model.mix[0][one]) * attention
-            whole = model.mix[1][two] * triple + (1 - model.mix[1][two]) * low
-            from_two = model.mix[1][two] * triple / whole
-            from_one = (1 - from_two) * model.mix[0][one] * pair / low
-            model.mix = np.stack([np.bincount(one, from_one, ROWS) / (np.bincount(one, 1 - from_two, ROWS) + 1), np.bincount(two, from_two, ROWS) / (np.bincount(two, minlength=ROWS) + 1)])
-    return model
-
-
-def parts(m: AttentionModel, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each id but the first: its probability by attention, its share after one and after two ids, the rows of ``mix``."""
-    ids = ids.astype(np.int64)
+    return p
+
+
+def probabilities(m: AttentionModel, ids: np.ndarray) -> np.ndarray:
+    """Of each id but the first, by the ids before it."""
     x, n = m.class_of[ids], len(ids) - 1
     out = np.empty(n)
     starts = np.concatenate([[0], np.arange(STRIDE, max(n - WINDOW + STRIDE, 1), STRIDE)]) if n > WINDOW else np.zeros(1, np.int64)
@@ -188,18 +133,26 @@ def parts(m: AttentionModel, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         right = logits[np.arange(len(at)), x[at + 1]]
         np.exp(np.minimum(logits, 60, out=logits), out=logits)
         out[at] = np.minimum(right, 60) - np.log(logits @ np.ones(CLASSES, np.float32))
-    two = np.concatenate([ids[:1], ids[:-1]])  # a text begins as if after two ends
-    pair, at = m.pairs.find(two << 32 | ids)
-    triple, _ = m.triples.find(two[:-1] << 40 | ids[:-1] << 20 | ids[1:])
-    return np.exp(out + m.log_share[ids[1:]]), pair[1:], triple, m.seen[ids[:-1]], np.where(at < 0, 0, m.pair_row[at])[:-1]
-
-
-def log10_probability(m: AttentionModel, ids: np.ndarray) -> float:
-    """Of a text's ids and its end; ``ids`` begins and ends with the end id."""
-    total = 0.0
-    for a in range(0, max(len(ids) - 1, 1), 1 << 15):  # very long texts go on with the ids before the cut in view
-        begin = max(0, a - (WINDOW - STRIDE))
-        attention, pair, triple, one, two = (c[a - begin :] for c in parts(m, ids[begin : a + (1 << 15) + 1]))
-        low = (1 - m.mix[0][one]) * attention + m.mix[0][one] * pair
-        total += float(np.log10((1 - m.mix[1][two]) * low + m.mix[1][two] * triple).sum())
-    return total
+    return np.exp(out + m.log_share[ids[1:]])
+
+
+def context_row(seen: np.ndarray) -> np.ndarray:
+    """The row of mixing weights for contexts seen so many times: one for each power of two."""
+    return np.minimum(np.log2(seen + 1).astype(np.int64), ROWS - 1)
+
+
+def mixed(mix: np.ndarray, attention: np.ndarray, pair: np.ndarray, triple: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Probabilities from all three sources; ``one`` and ``two`` are the rows of what came before."""
+    low = (1 - mix[0][one]) * attention + mix[0][one] * pair
+    return (1 - mix[1][two]) * low + mix[1][two] * triple
+
+
+def fit_mix(pair: np.ndarray, triple: np.ndarray, one: np.ndarray, two: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Mixing weights by expectation maximisation; shares are given as multiples of attention's, each seen ``times`` times."""
+    mix = np.full((2, ROWS), 0.3)
+    for _ in range(12):
+        low = mix[0][one] * pair + 1 - mix[0][one]
+        from_two = mix[1][two] * triple / (mix[1][two] * triple + (1 - mix[1][two]) * low)
+        from_one = (1 - from_two) * mix[0][one] * pair / low
+        mix = np.stack([np.bincount(one, times * from_one, ROWS) / (np.bincount(one, times * (1 - from_two), ROWS) + 1), np.bincount(two, times * from_two, ROWS) / (np.bincount(two, times, ROWS) + 1)])
+    return mix
