@@ -1,13 +1,16 @@
 """License notices in documents, found by how well known wordings help to compress them.
 
-A line that speaks of licences or rights is a candidate, together with the lines of the same kind that follow it. Each
-candidate is compressed alone and with every known wording as a raw dictionary. Wordings are tried in the order of the
-bytes they save, and the first whose words the block repeats, but for a few named differences, wins.
+A word that speaks of licences or rights makes a candidate of the text around it: as many words on both sides as the
+longest wording has, within the paragraph. Where its words repeat a known wording, but for a few named differences, they are
+compressed alone and with that wording as a raw dictionary. The wording that saves most bytes wins, and the search goes on
+behind its words.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
@@ -83,8 +86,9 @@ This work is dedicated to the public domain under CC0 1.0.
 """
 
 CUE = r"(?i)licen[sc]e|copyright|permission|redistribut|public domain"
-LINE = re.compile(r"[^\r\n]+")
+EMPTY_LINE = re.compile(r"(?>\r\n?|\n)[^\S\r\n]*(?>\r\n?|\n)")
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
+CLOSING = re.compile(r"[^\w\s]*")
 LEVEL = 9
 
 
@@ -93,6 +97,7 @@ class Wording:
     name: str
     text: bytes
     words: list[str]
+    count: Counter
     pack: zstandard.ZstdCompressor
 
 
@@ -105,32 +110,36 @@ def wordings(text: str = WORDINGS) -> list[Wording]:
     for entry in text.strip().split("\n\n"):
         name, _, notice = entry.partition("\n")
         known = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        out.append(Wording(name, notice.encode(), words_of(notice), zstandard.ZstdCompressor(level=LEVEL, dict_data=known)))
+        out.append(Wording(name, notice.encode(), words_of(notice), Counter(words_of(notice)), zstandard.ZstdCompressor(level=LEVEL, dict_data=known)))
     return out
 
 
-def blocks_of(text: str) -> list[tuple[int, int]]:
-    """Start and end of each run of neighbouring lines with a cue."""
-    cue, out = re.compile(CUE), []
-    for line in LINE.finditer(text):
-        if cue.search(line[0]):
-            if out and not text[out[-1][1] : line.start()].strip("\r\n") and text.count("\n", out[-1][1], line.start()) < 2 and out[-1][2]:
-                out[-1] = (out[-1][0], line.end(), True)
-            else:
-                out.append((line.start(), line.end(), True))
-        elif out:
-            out[-1] = (*out[-1][:2], False)
-    return [(a, b) for a, b, _ in out]
-
-
-def differences(known: list[str], block: list[str]) -> list[tuple[str, str]]:
-    """(words of the wording, words that stand instead) where the block departs from it; text around it doesn't count."""
-    steps = [s for s in SequenceMatcher(None, known, block, autojunk=False).get_opcodes()]
-    if steps and steps[0][0] == "insert":
+def paragraphs_of(text: str) -> list[tuple[int, int]]:
+    gaps = [m.span() for m in EMPTY_LINE.finditer(text)]
+    return list(zip([0, *(b for _, b in gaps)], [*(a for a, _ in gaps), len(text)]))
+
+
+def align(known: list[str], block: list[str], most: float) -> tuple[int, int, list[tuple[str, str]]]:
+    """First and last + 1 of the block's words that repeat the wording, and (words of the wording, words that stand instead).
+
+    They lie around the longest run of words that both have; text before and after them doesn't count.
+    """
+    run = SequenceMatcher(None, known, block, autojunk=False).find_longest_match()
+    spare = int(most * len(known))
+    begin = max(0, run.b - run.a - spare)
+    near = block[begin : run.b - run.a + len(known) + spare]
+    steps = [s for s in SequenceMatcher(None, known, near, autojunk=False).get_opcodes()]
+    if steps[0][0] == "insert":
         steps = steps[1:]
     if steps and steps[-1][0] == "insert":
         steps = steps[:-1]
-    return [(" ".join(known[a:b]), " ".join(block[c:d])) for kind, a, b, c, d in steps if kind != "equal"]
+    if not steps:
+        return 0, 0, [(" ".join(known), "")]
+    kind, a, b, c, d = steps[0]
+    steps[0] = (kind, a, b, max(c, d - (b - a)), d)
+    kind, a, b, c, d = steps[-1]
+    steps[-1] = (kind, a, b, c, min(d, c + b - a))
+    return begin + steps[0][3], begin + steps[-1][4], [(" ".join(known[a:b]), " ".join(near[c:d])) for kind, a, b, c, d in steps if kind != "equal"]
 
 
 def find_notices(text: str, known: list[Wording], most: float = 0.1) -> list[tuple]:
@@ -138,26 +147,49 @@ def find_notices(text: str, known: list[Wording], most: float = 0.1) -> list[tup
 
     A wording with a different number, such as another version, is never taken for the same.
     """
-    plain, out = zstandard.ZstdCompressor(level=LEVEL), []
-    for start, end in blocks_of(text):
-        # Notices may follow one another in a block; each line is tried by itself if the block has no winner.
-        found = best_wording(text[start:end], known, plain, most)
-        spans = [(start, end, found)] if found else [(start + m.start(), start + m.end(), best_wording(m[0], known, plain, most)) for m in LINE.finditer(text[start:end])]
-        out += [(a, b, *f) for a, b, f in spans if f]
+    plain, cue, out = zstandard.ZstdCompressor(level=LEVEL), re.compile(CUE), []
+    reach = int(max((len(w.words) for w in known), default=0) * (1 + most)) + 1
+    for start, end in paragraphs_of(text):
+        cues = [m.start() for m in cue.finditer(text, start, end)]
+        if not cues:
+            continue
+        spans = [m.span() for m in WORD.finditer(text, start, end)]
+        starts, done = [a for a, _ in spans], 0
+        for i in [bisect_right(starts, c) - 1 for c in cues]:
+            first, last = max(done, i - reach), min(len(spans), i + reach + 1)
+            while i >= done and first <= i < last:
+                found = best_wording(text, spans[first:last], known, plain, most)
+                if not found:
+                    break
+                a, b = first + found[0], first + found[1]
+                if a <= i < b:
+                    stop = CLOSING.match(text, spans[b - 1][1]).end()
+                    out.append((spans[a][0], stop, *found[2:]))
+                    done = b
+                elif b <= i:  # a notice beside this word, which its own words lead to
+                    first = b
+                else:
+                    last = a
     return out
 
 
-def best_wording(block: str, known: list[Wording], plain: zstandard.ZstdCompressor, most: float) -> tuple | None:
-    data, words = block.encode(), words_of(block)
-    alone = len(plain.compress(data))
-    ranked = sorted(((alone - len(w.pack.compress(data)), len(w.words), i) for i, w in enumerate(known)), reverse=True)
-    for saved, size, i in ranked:
-        if saved <= 0:
-            return None
-        odd = differences(known[i].words, words)
-        if sum(max(len(a.split()), len(b.split())) for a, b in odd) <= most * size and not any(c.isdigit() for pair in odd for c in "".join(pair)):
-            return known[i].name, saved, [f"{a} -> {b}" for a, b in odd]
-    return None
+def best_wording(text: str, spans: list[tuple[int, int]], known: list[Wording], plain: zstandard.ZstdCompressor, most: float) -> tuple | None:
+    """First and last + 1 of the words that repeat a wording, its name, the bytes it saves and the differences."""
+    words = [text[a:b].lower() for a, b in spans]
+    have = Counter(words)
+    able = [w for w in known if (w.count - have).total() <= most * len(w.words)]  # no other can be confirmed
+    if not able:
+        return None
+    found = []
+    for i, w in enumerate(able):
+        a, b, odd = align(w.words, words, most)
+        if sum(max(len(x.split()), len(y.split())) for x, y in odd) <= most * len(w.words) and not any(c.isdigit() for pair in odd for c in "".join(pair)):
+            own = text[spans[a][0] : CLOSING.match(text, spans[b - 1][1]).end()].encode()
+            found.append((len(plain.compress(own)) - len(w.pack.compress(own)), len(w.words), i, a, b, odd))
+    if not found:
+        return None
+    saved, _, i, a, b, odd = max(found)
+    return a, b, able[i].name, saved, [f"{x} -> {y}" for x, y in odd]
 
 
 def scan_licenses(docs: DataFrame, known: str = WORDINGS) -> DataFrame:
