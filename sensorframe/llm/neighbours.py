@@ -1,6 +1,6 @@
 """Approximate nearest neighbours from a navigable small-world graph for each shard of the vectors.
 
-Vectors are dealt to shards by hash. In a shard each vector draws a top level; every level links its members to near ones
+Equal vectors are one node with the smallest ids of its rows. Nodes are dealt to shards by hash. In a shard each vector draws a top level; every level links its members to near ones
 in a flat array with a fixed number of places. Vectors enter in batches that search the graph built so far, side by side:
 from the top level down, each search keeps its best finds and follows the links of the nearest one not yet followed.
 Queries search every shard in blocks, and the shards' nearest are merged by exact distance.
@@ -152,7 +152,10 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, shard_
     usable = (vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
               .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(fine & F.exists("embedding", lambda v: v != 0))
               .groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("size", F.size("embedding")).checkpoint())
-    shards = -(-usable.count() // shard_rows)
+    place = F.row_number().over(Window.partitionBy("size", "embedding").orderBy("vec_id"))
+    distinct = (usable.withColumn("place", place).where(F.col("place") <= k + 1)  # all that can be among the k nearest of any query
+                .groupBy("size", "embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).withColumn("vec_id", F.col("ids")[0]).checkpoint())
+    shards = -(-distinct.count() // shard_rows)
     blocks = max(1, -(-usable.where(F.col("vec_id") % every == 0).count() // block_rows))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(max(shards, 1))).cast("int").alias("shard")
     asked = usable.where(F.col("vec_id") % every == 0).select(
@@ -163,18 +166,21 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, shard_
         x = np.stack(own["embedding"]).astype(np.float32)
         levels = build(x)
         own["links"] = [[level.links[i] if height == len(levels) - 1 or (level.links[i] >= 0).any() or i in level.members else None for height, level in enumerate(levels)] for i in range(len(x))]
-        return own[["size", "shard", "vec_id", "embedding", "links"]]
+        return own[["size", "shard", "vec_id", "ids", "embedding", "links"]]
 
     def ask(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(index) or not len(queries):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         index = index.sort_values("vec_id")
         exact, wanted = np.stack(index["embedding"]), np.stack(queries["embedding"])
-        ids, levels = index["vec_id"].to_numpy(), []
+        ids, levels = np.full((len(index), k + 1), -1), []  # of the rows with each vector
+        for i, own in enumerate(index["ids"]):
+            ids[i, : len(own)] = own
+        filled = np.arange(k + 1) < index["ids"].str.len().to_numpy()[:, None]
         for height in range(len(index["links"].iloc[0])):
             rows = [r[height] for r in index["links"]]
             members = np.array([i for i, r in enumerate(rows) if r is not None])
-            links = np.full((len(ids) + 1, len(rows[members[0]])), -1)
+            links = np.full((len(index) + 1, len(rows[members[0]])), -1)
             links[members] = np.stack([rows[i] for i in members])
             levels.append(Level(members, links))
         x, out = exact.astype(np.float32), []
@@ -182,14 +188,16 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, shard_
             q, q_id = wanted[a : a + BATCH], queries["vec_id"].to_numpy()[a : a + BATCH]
             at = nearest(x, levels, q.astype(np.float32), k + 1)
             score = np.sqrt(((exact[at] - q[:, None]) ** 2).sum(axis=2))
-            score[(at < 0) | (ids[at] == q_id[:, None])] = np.inf
-            best = np.lexsort((ids[at], score), axis=1)[:, :k]
-            found = pd.DataFrame({"query_id": np.repeat(q_id, best.shape[1]), "vec_id": np.take_along_axis(ids[at], best, 1).ravel(), "score": np.take_along_axis(score, best, 1).ravel()})
+            score[at < 0] = np.inf
+            near, score = ids[at].reshape(len(q), -1), np.repeat(score, k + 1, axis=1)
+            score[(near == q_id[:, None]) | ~filled[at].reshape(len(q), -1)] = np.inf
+            best = np.lexsort((near, score), axis=1)[:, :k]
+            found = pd.DataFrame({"query_id": np.repeat(q_id, best.shape[1]), "vec_id": np.take_along_axis(near, best, 1).ravel(), "score": np.take_along_axis(score, best, 1).ravel()})
             out.append(found[np.isfinite(found["score"])])
         return pd.concat(out)
 
-    index = (usable.withColumn("shard", shard).groupBy("size", "shard").applyInPandas(
-        graph, "size int, shard int, vec_id long, embedding array<double>, links array<array<int>>")
+    index = (distinct.withColumn("shard", shard).groupBy("size", "shard").applyInPandas(
+        graph, "size int, shard int, vec_id long, ids array<long>, embedding array<double>, links array<array<int>>")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(shards, 1) - 1))))
     found = index.groupBy("size", "shard", "block").cogroup(asked.groupBy("size", "shard", "block")).applyInPandas(
