@@ -151,7 +151,10 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame, words: int = 3) -> DataFrame:
-    """The rows of ``docs`` that stand for their group of near-duplicates: those with its smallest doc_id."""
+    """The rows of ``docs`` that stand for their group of near-duplicates: those with its smallest doc_id.
+
+    Rows with a null doc_id can't be told apart and all stay.
+    """
     name = unique_name("doc")
     kept = near_duplicates(docs, words).where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(kept, docs["doc_id"] == kept[name], "left_semi")
+    return docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col(name), "left_semi").unionByName(docs.where("doc_id is null"))
