@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorframe.llm import decontamination, language, licenses, neighbours, packing, quality, scoring, simhash, token_files, warc
+from sensorframe.llm import decontamination, language, licenses, neighbours, packing, quality, ranked_search, scoring, set_join, simhash, token_files, warc
 from sensorframe.llm.common import read_table
 from sensorframe.llm.tokens import vocabulary
 from sensorframe.session import scratch_path
@@ -60,3 +60,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under the attention model and under word frequencies."""
     return scoring.score_documents(read_table(spark, folder, "documents"), vocabulary(), folds=10)
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return set_join.similar_documents(read_table(spark, folder, "documents"), words=5, percent=80)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
