@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorframe.llm import decontamination, language, licenses, neighbours, packing, quality, ranked_search, scoring, set_join, simhash, token_files, warc
+from sensorframe.llm import alignment, decontamination, language, licenses, neighbours, packing, quality, ranked_search, scoring, set_join, simhash, token_files, warc
 from sensorframe.llm.common import read_table
 from sensorframe.llm.tokens import vocabulary
 from sensorframe.session import scratch_path
@@ -70,3 +70,8 @@ def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that rank highest for each benchmark item."""
     return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document."""
+    return alignment.align_tokens(read_table(spark, folder, "documents"), vocabulary(), vocabulary(name="piece_bpe_32k.model"))
