@@ -8,9 +8,9 @@ differences. A signature stands for the content of a part without one of its hal
 A few parts more than needed make several signatures agree, so each set may leave out as many as there are to spare: those
 of the fewest shingles, empty ones first. A set with more empty ones than that is filed by a second division too.
 
-Those who share a signature are not compared pair by pair. Each is compared with the smallest doc_id among them, then with
-others drawn anew, as long as that joins groups. What then still shares a signature without being in one group is compared
-by how many shingles lie in each of 256 cells of the domain, which rules most pairs out, and last shingle by shingle.
+Those who share a signature are not compared pair by pair. Each is compared with the smallest doc_id among them, which joins
+nearly all that belong together. Those who then share a signature without being in one group are compared by how many
+shingles lie in each of 256 cells of the domain, which rules most pairs out, and last shingle by shingle.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from sensorframe.llm.components import components
 from sensorframe.llm.simhash import LOWER
 
 CELLS = 256  # one for each value of a hash's top eight bits
-DRAWS = 3  # rounds in which one document drawn for each signature is compared with the others
 SPARE = 0.35  # parts beyond those needed, as a share of the differences to allow for
 MEMO = 1_000_000  # words whose hash a worker remembers; beyond that it starts afresh
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -239,10 +238,15 @@ def split_pairs(members: DataFrame, percent: int) -> DataFrame:
 
 
 def still_split(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of ``members`` (signature, node) whose signature is shared by several groups, with the root of each group."""
+    """The rows of ``members`` (signature, node) whose signature is shared by several groups, with the root of each group.
+
+    Of signatures that the same documents share, one is kept: near copies have many in common.
+    """
     rooted = members.select("signature", "node").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return rooted.join(split.select("signature"), "signature").checkpoint()
+    held = [F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"held_{i}") for i in range(2)]]
+    split = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), *held).where("low < high")
+    kept = split.groupBy("n", "held_0", "held_1").agg(F.min("signature").alias("signature"))
+    return rooted.join(kept.select("signature"), "signature").checkpoint()
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -264,15 +268,6 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     shared = shared_signatures(texts_of(docs, owners.select("node").distinct(), owners.count()), words, percent).checkpoint()
     links = verified(docs, owners, shared.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), words, percent).checkpoint()
     members = still_split(shared.select("signature", "node").union(shared.select("signature", "first")).distinct(), links)
-    for turn in range(DRAWS):
-        drawn = members.groupBy("signature").agg(F.min_by(F.struct("node", "root"), F.xxhash64("root", F.lit(turn))).alias("drawn"))
-        pairs = (members.join(drawn, "signature").where("root != drawn.root")
-                 .select(F.col("node").alias("a"), F.col("drawn.node").alias("b")).distinct())
-        more = verified(docs, owners, pairs, words, percent).checkpoint()
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        members = still_split(members, links)
     rest = split_pairs(members.join(owners.select("node", "n_shingles", "cells"), "node"), percent)
     links = links.union(verified(docs, owners, rest, words, percent)).union(equal)
     return (found.select("doc_id", "n_shingles").join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
