@@ -24,7 +24,7 @@ from sensorframe.llm.tokens import encoder
 
 #: Pairs of ids whose counts are sent to every task (16 bytes each); more are joined by a shuffle.
 PAIRS = 4_000_000
-WORDS, LETTERS = 300_000, 30_000_000  # distinct words and their characters a worker remembers; beyond that it starts afresh
+WORDS, LETTERS = 600_000, 30_000_000  # distinct words and their characters a worker remembers; beyond that it starts afresh
 TOGETHER = 1 << 20  # bytes of text aligned at a time
 #: Text before a space may not end in white space if the space is to start a word.
 APART, UNCLEAR = re.compile(r"(?<=\S) "), re.compile(r"\s \s")
@@ -77,6 +77,7 @@ class Aligner:
         pieces = [(self.right.id_to_piece(i), self.right.is_byte(i)) for i in range(self.right.get_piece_size())]
         self.pieces = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces]
         self.right_bytes = np.array([len(p) for p in self.pieces])
+        self.marked = [f"{i}{mark}".encode() for i in range(max(len(self.left_bytes), len(self.right_bytes))) for mark in ",|;"]
         self.forget()
 
     def forget(self) -> None:
@@ -105,38 +106,62 @@ class Aligner:
             self.learn(fresh)
         return [np.fromiter(map(known.__getitem__, words), np.int64, len(words)) for words in split]
 
+    def left_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, each after a space, and how many each has. Words without white space at an end are encoded in one text."""
+        plain = np.array([bool(w) and not w[0].isspace() and not w[-1].isspace() for w in words])
+        together = np.frombuffer(self.left.encode("".join([" " + w for w, p in zip(words, plain) if p])), "<u4").astype(np.int64)
+        sizes = np.array([len(w.encode()) + 1 for w, p in zip(words, plain) if p], np.int64)
+        ends = np.searchsorted(np.cumsum(self.left_bytes[together]), np.cumsum(sizes)) + 1
+        counts = np.zeros(len(words), np.int64)
+        counts[plain] = np.diff(ends, prepend=0)
+        if plain.all():
+            return together, counts
+        apart = {i: np.frombuffer(self.left.encode(" " + words[i]), "<u4").astype(np.int64) for i in np.flatnonzero(~plain).tolist()}
+        parts, at = [], 0
+        for i in range(len(words)):
+            parts.append(apart[i] if i in apart else together[at : at + counts[i]])
+            at, counts[i] = (at, len(apart[i])) if i in apart else (at + counts[i], counts[i])
+        return np.concatenate(parts), counts
+
     def learn(self, words: list[str]) -> None:
-        a = [np.frombuffer(self.left.encode(" " + w), "<u4").astype(np.int64) for w in words]
+        a, n_a = self.left_ids(words)
         b = self.right.encode(words, num_threads=1)  # which adds the space itself, but not to an empty word
         b = [ids or self.right.encode("x ")[1:] for ids in b]
-        sound = np.array([b"".join([self.pieces[i] for i in ids]) == b" " + w.encode() for w, ids in zip(words, b)])
-        a = [x if ok else x[:0] for x, ok in zip(a, sound)]
-        b = [x if ok else [] for x, ok in zip(b, sound)]
-        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        a, b = np.concatenate(a), np.array([i for x in b for i in x], np.int64)
+        n_b = np.array([len(x) for x in b])
+        b = np.array([i for x in b for i in x], np.int64)
+        sizes = np.add.reduceat(self.right_bytes[b], np.cumsum(n_b) - n_b)
+        spelled, at, sound = b"".join([self.pieces[i] for i in b.tolist()]), 0, []
+        for word, size in zip(words, sizes.tolist()):
+            sound.append(spelled[at : at + size] == b" " + word.encode())
+            at += size
+        sound = np.array(sound)
+        if not sound.all():
+            a, b = a[np.repeat(sound, n_a)], b[np.repeat(sound, n_b)]
+            n_a, n_b = n_a * sound, n_b * sound
         of_a = np.repeat(np.arange(len(words)), n_a)
         long_a, long_b = self.left_bytes[a], self.right_bytes[b]
         ends = np.intersect1d(np.cumsum(long_a), np.cumsum(long_b))
         groups_a, groups_b = by_group(long_a, ends), by_group(long_b, ends)
         row, column = by_byte(long_a).times(by_byte(long_b).transposed())
         shared, _ = groups_a.times(groups_b.transposed())
-        of_group = np.zeros(len(ends), np.int64)
-        of_group[groups_a.columns] = of_a
+        last_a, last_b = (np.diff(g.columns, append=len(ends)) > 0 for g in (groups_a, groups_b))
 
         def per_word(of: np.ndarray) -> np.ndarray:
             return np.bincount(of, minlength=len(words))
 
         n_links = per_word(of_a[row])
-        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, per_word(of_group), n_links, per_word(of_a[shared])], 1)])
+        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, per_word(of_a[last_a]), n_links, per_word(of_a[shared])], 1)])
         self.sound = np.concatenate([self.sound, sound])
         self.pairs = np.concatenate([self.pairs, a[row] << 32 | b[column]])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(n_links)])
-        texts: list[list[str]] = [[] for _ in words]
-        cuts_a, cuts_b = (np.searchsorted(g.columns, np.arange(len(ends) + 1)).tolist() for g in (groups_a, groups_b))
-        a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        for g, word in enumerate(of_group.tolist()):
-            texts[word].append(",".join(a[cuts_a[g] : cuts_a[g + 1]]) + "|" + ",".join(b[cuts_b[g] : cuts_b[g + 1]]))
-        self.groups += [";".join(t).encode() for t in texts]
+        # The ids of each group, those of the left before those of the right, each with the mark that follows it.
+        before_a, before_b = (np.concatenate([[0], np.flatnonzero(last) + 1]) for last in (last_a, last_b))
+        marked = np.zeros(len(a) + len(b), np.int64)
+        marked[np.arange(len(a)) + before_b[groups_a.columns]] = a * 3 + last_a
+        marked[np.arange(len(b)) + before_a[groups_b.columns + 1]] = b * 3 + 2 * last_b
+        texts = list(map(self.marked.__getitem__, marked.tolist()))
+        ends = np.cumsum(n_a + n_b).tolist()
+        self.groups += [b"".join(texts[start:end]) for start, end in zip([0, *ends], ends)]
 
 
 _ALIGNERS: dict[tuple[str, str], Aligner] = {}
@@ -218,7 +243,7 @@ def align_tokens(docs: DataFrame, left: str, right: str, most_pairs: int = PAIRS
 
 def described(ids: pa.Array, places: list[np.ndarray], words: Aligner, more: np.ndarray | None = None) -> pa.RecordBatch:
     counts = np.array([words.counts[p].sum(0) for p in places])
-    digests = [hashlib.sha256(b";".join([words.groups[i] for i in p.tolist()])).hexdigest() if len(p) else "" for p in places]
+    digests = [hashlib.sha256(b"".join([words.groups[i] for i in p.tolist()])[:-1]).hexdigest() if len(p) else "" for p in places]
     more = {} if more is None else {"n_best": pa.array(more[:, 0]), "count_sum": pa.array(more[:, 1])}
     return pa.RecordBatch.from_pydict({"doc_id": ids} | {c: pa.array(counts[:, i]) for i, c in enumerate(COUNTS)} | more | {"groups_sha256": pa.array(digests)})
 
