@@ -6,27 +6,20 @@ batch's values, an incoming NULL replacing a stored value; columns absent
 from the batch keep their stored values. Applying the same batch twice gives
 the same table.
 
-Storage: the table is partitioned by the UTC date of its time column. Only
-partitions between the batch's first and last date are read, merged rows are
-first written to a staging folder below the shared checkpoint folder, and then
-only the touched partitions are overwritten (dynamic partition overwrite). The
-first write goes the same way, and a folder without data files counts as an
-absent table, so a stopped write is made good by running it again. One writer
-per table is assumed.
+Storage: the table is a snapshot table by the UTC day of its time column. Only the days of the batch are read, and their
+merged rows become the table's with one small write at the end, so a reader sees the table before the upsert or after it,
+never between, and a stopped upsert is made good by running it again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..columns import q
-from ..session import scratch_path
-
-PARTITION = "part_date"
+from .snapshots import day_of, read_snapshot, write_days
 
 
 def dedupe_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,19 +52,12 @@ def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return j.select(*out)
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table with the columns of all its files; None if there is none or a stopped write left no data."""
-    try:
-        return spark.read.option("mergeSchema", True).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table without its partition column."""
-    return spark.read.option("mergeSchema", True).parquet(path).drop(PARTITION)
+def read_stored(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """A stored table, now or as it was after its n-th upsert."""
+    table = read_snapshot(spark, path, version=version)
+    if table is None:
+        raise FileNotFoundError(f"there is no table at {path}")
+    return table
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
@@ -92,18 +78,8 @@ def upsert_table(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
     try:
         if batch.isEmpty():
             return False
-        merged, stored = batch, stored_table(spark, path)
-        if stored is not None:
-            day = F.to_date(q(ts))
-            first, last = batch.agg(F.min(day), F.max(day)).first()
-            near = stored.where(F.col(PARTITION).between(F.lit(first), F.lit(last)))
-            old = near.join(batch.select(day.alias(PARTITION)).distinct(), PARTITION, "left_semi").drop(PARTITION)
-            merged = merge_rows(old, batch, keys)
-        stage = scratch_path(spark, "upsert-stage")
-        merged.withColumn(PARTITION, F.to_date(q(ts))).write.parquet(stage)
-        (spark.read.parquet(stage).repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(path))
-        remove_own(spark, stage)
-        return True
+        days = [r[0] for r in batch.select(day_of(ts)).distinct().collect()]
+        stored = read_snapshot(spark, path, days)
+        return write_days(spark, path, batch if stored is None else merge_rows(stored, batch, keys), ts, replace=True)
     finally:
         batch.unpersist()

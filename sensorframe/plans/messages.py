@@ -164,19 +164,18 @@ def hourly_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 @job
-def missed_by_lookback(spark: SparkSession, base: str, run_hour: int = 22, run_minute: int = 5,
-                       lookback_hours: float = 24) -> DataFrame:
+def missed_by_lookback(spark: SparkSession, base: str, run_at: str = "00:05:00", zone: str = "Europe/Athens", lookback_hours: float = 24) -> DataFrame:
     """Messages a daily run with a fixed lookback never sees, because they landed after their window passed.
 
-    Runs happen daily at ``run_hour:run_minute`` UTC and read landed messages
-    with ``arrived_at > run - lookback``. A message is missed when the first run
-    at or after its landing is ``lookback`` or more after its arrival.
+    Runs happen daily at the wall time ``run_at`` of ``zone`` and read landed messages with ``arrived_at > run - lookback``.
+    A message is missed when the first run at or after its landing is ``lookback`` or more after its arrival. Hours are
+    elapsed ones, so the run after the autumn clock change leaves an hour unread.
     """
     firsts = first_delivery(with_text(read_table(spark, base, "raw_messages")))
-    offset = F.make_dt_interval(F.lit(0), F.lit(run_hour), F.lit(run_minute), F.lit(0))
-    today_run = F.date_trunc("day", "landed_at") + offset
-    first_run = F.when(F.col("landed_at") <= today_run, today_run).otherwise(today_run + F.expr("INTERVAL 1 DAY"))
-    lb = F.lit(int(lookback_hours * 3600 * 1_000_000))
-    missed = firsts.where(F.unix_micros(first_run) - F.unix_micros("arrived_at") >= lb)
+    landing_day = F.to_date(F.from_utc_timestamp("landed_at", zone))
+    today, tomorrow = (F.to_utc_timestamp(F.concat_ws(" ", F.date_add(landing_day, d), F.lit(run_at)), zone) for d in (0, 1))
+    first_run = F.when(F.col("landed_at") <= today, today).otherwise(tomorrow)
+    lookback = F.lit(int(lookback_hours * 3600 * 1_000_000))
+    missed = firsts.where(F.unix_micros(first_run) - F.unix_micros("arrived_at") >= lookback)
     delay = (F.unix_micros("landed_at") - F.unix_micros("arrived_at")) / F.lit(1_000_000.0)
     return missed.select("msg_id", "device", "arrived_at", "landed_at", delay.alias("delay"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import keep_latest
-from ..operators.upsert import stored_table, upsert_table, read_stored
+from ..operators.snapshots import day_of, read_snapshot
+from ..operators.upsert import read_stored, upsert_table
 from ..session import job
 from ..sources.forecasts import flatten_flat
 from ..sources.tables import table_path
@@ -19,7 +20,7 @@ OUT = ["site", "timestamp", "fetched_at", "response_id", "temp", "pressure", "hu
 
 def newer_only(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """Rows that beat what the table holds for their (site, timestamp): later fetch, then higher response id."""
-    held = stored_table(spark, table)
+    held = read_snapshot(spark, table, [r[0] for r in rows.select(day_of("timestamp")).distinct().collect()])
     if held is None:
         return rows
     stored = held.join(rows.select("site", "timestamp").distinct(), ["site", "timestamp"], "left_semi")
