@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.payloads import variant_number, variant_text
 
+SECONDS = (-62_135_596_800, 253_402_300_799)  # the first and last second of the years 1 to 9999, UTC
+
 # Output column -> JSON path of one flat hourly entry.
 FLAT_FIELDS = {
     "temp": "$.temp",
@@ -51,6 +53,12 @@ def _num(v: Column, path: str) -> Column:
     return variant_number(F.try_variant_get(v, path, "variant"))
 
 
+def _instant(path: str) -> Column:
+    """The entry's epoch seconds as a timestamp; NULL if they lie outside the years 1 to 9999."""
+    seconds = F.try_variant_get("__e", path, "long")
+    return F.timestamp_seconds(F.when(seconds.between(*SECONDS), seconds))
+
+
 def _parsed(df: DataFrame) -> DataFrame:
     return df.withColumn("__v", F.try_parse_json("body"))
 
@@ -87,7 +95,7 @@ def flatten_flat(df: DataFrame, first_n: int | None = None) -> DataFrame:
     e = usable.select("response_id", "site", "fetched_at", F.posexplode(entries).alias("idx", "__e"))
     return e.select(
         "response_id", "site", "fetched_at", F.col("idx").cast("int").alias("idx"),
-        F.timestamp_seconds(F.try_variant_get("__e", "$.dt", "long")).alias("timestamp"),
+        _instant("$.dt").alias("timestamp"),
         *[_num(F.col("__e"), path).alias(name) for name, path in FLAT_FIELDS.items()],
     )
 
@@ -115,6 +123,6 @@ def flatten_nested(df: DataFrame, first_n: int | None = None) -> DataFrame:
     e = usable.select("response_id", "site", "fetched_at", F.posexplode(entries).alias("idx", "__e"))
     return e.select(
         "response_id", "site", "fetched_at", F.col("idx").cast("int").alias("idx"),
-        F.timestamp_seconds(F.try_variant_get("__e", "$.EpochDateTime", "long")).alias("timestamp"),
+        _instant("$.EpochDateTime").alias("timestamp"),
         *[_num(F.col("__e"), path).alias(name) for name, path in NESTED_FIELDS.items()],
     )

@@ -19,6 +19,7 @@ from ..functions.payloads import text_number
 from ..functions.times import is_ambiguous, local_to_utc, local_to_utc_later
 
 ZONE = "Europe/Athens"
+MOST_SECONDS = 10**9  # a response covers days; steps that add up to decades are damaged
 
 # Node positions 0-14: measurement channels, in the logger's fixed order.
 MEASUREMENT_CHANNELS = [
@@ -64,7 +65,7 @@ def response_nodes(responses: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(c) for c in CHANNELS])
     return n.select(
         "response_id", "logger", "requested_at", "window_start", F.col("position").cast("int").alias("position"),
-        F.element_at(names, F.col("position") + 1).alias("channel"),
+        F.get(names, F.col("position")).alias("channel"),
         F.when(F.col("position") < len(MEASUREMENT_CHANNELS), F.lit("measurement")).otherwise(F.lit("diagnostic")).alias("kind"),
         F.col("__node.v").alias("v"), F.col("__node.error._msg").alias("error"),
     )
@@ -73,7 +74,8 @@ def response_nodes(responses: DataFrame) -> DataFrame:
 def decode_readings(responses: DataFrame, zone: str = ZONE) -> DataFrame:
     """Long timed readings per channel from every well-formed response.
 
-    Error nodes give no rows. The first time is local wall time (the later
+    Error nodes give no rows; nodes beyond the known channels have no channel name. A time step that leads out of
+    range gives NULL times from there on. The first time is local wall time (the later
     instant when ambiguous); each later instant adds the seconds after the
     prefix character to the previous one.
     """
@@ -86,8 +88,9 @@ def decode_readings(responses: DataFrame, zone: str = ZONE) -> DataFrame:
         "__start", F.when(F.col("idx") == 0, local_to_utc_later(first_local, zone)))
     w = Window.partitionBy("response_id", "position").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
     vals = vals.withColumn("__base", F.first("__start", ignorenulls=True).over(w)).withColumn(
-        "__offset", F.sum("__delta").over(w))
-    ts = F.timestamp_micros(F.unix_micros("__base") + F.col("__offset") * F.lit(1_000_000))
+        "__offset", F.sum(F.col("__delta").cast("double")).over(w))
+    seconds = F.when(F.abs("__offset") < MOST_SECONDS, F.col("__offset").cast("long"))
+    ts = F.timestamp_micros(F.unix_micros("__base") + seconds * F.lit(1_000_000))
     return vals.select("response_id", "logger", "requested_at", "position", "channel", "kind",
                        F.col("idx").cast("int").alias("idx"), ts.alias("ts"),
                        F.col("__v._VALUE").alias("value_text"), text_number(F.col("__v._VALUE")).alias("value"))
