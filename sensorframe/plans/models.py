@@ -1,5 +1,5 @@
 """Model-based jobs over the stored hourly series: isolation forest, window reconstruction,
-feature pruning and ranking, forest regression and a multi-step temperature forecaster.
+feature pruning and ranking, and forest regression.
 
 Spark computes what aggregates well (correlations, binned mutual information,
 scaling statistics) and groups rows per series or station; each group's small
@@ -374,60 +374,3 @@ def last_holdout_rows(predictions: DataFrame, n: int = 10) -> DataFrame:
     from ..operators.series import top_k
 
     return top_k(predictions, ["device"], "timestamp", n).drop("rank")
-
-
-# ---------------------------------------------------------------- multi-step forecaster
-
-@job
-def temperature_forecast_model(spark: SparkSession, base: str, history: int = 720, step: int = 6, horizon: int = 72,
-                               train_fraction: float = 0.7, ridge: float = 1.0) -> DataFrame:
-    """72-hour air temperature forecasts from 720 hours of three standardised features, per station.
-
-    A direct multi-output ridge regression is fitted on training samples and
-    evaluated on validation origins; samples whose rows cross the split are dropped.
-    """
-    feats = ["atmospheric_pressure", TARGET, "relative_humidity"]
-    hw = hourly_weather(spark, base).dropna(how="any", subset=feats).select("device", "timestamp", *feats)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["device", "origin", "step", "truth", "prediction"]
-        pdf = pdf.sort_values("timestamp").reset_index(drop=True)
-        n = len(pdf)
-        split = int(n * train_fraction)
-        raw = pdf[feats].to_numpy(float)
-        mu, sd = raw[:split].mean(axis=0) if split else raw.mean(axis=0), raw[:split].std(axis=0) if split else raw.std(axis=0)
-        sd[sd == 0] = 1.0
-        z = (raw - mu) / sd
-        y = raw[:, 1]
-
-        def samples(lo: int, hi: int):
-            idx = [i for i in range(max(lo + history, history), hi - horizon + 1)]
-            if not idx:
-                return np.empty((0, 3 * history // step + 1)), np.empty((0, horizon)), idx
-            X = np.stack([np.append(z[i - history:i:step].ravel(), 1.0) for i in idx])
-            Y = np.stack([y[i:i + horizon] for i in idx])
-            return X, Y, idx
-
-        Xtr, Ytr, _ = samples(0, split)
-        Xva, Yva, origins = samples(split, n)
-        if len(Xtr) == 0 or len(Xva) == 0:
-            return pd.DataFrame(columns=cols)
-        A = Xtr.T @ Xtr + ridge * np.eye(Xtr.shape[1])
-        W = np.linalg.solve(A, Xtr.T @ Ytr)
-        P = Xva @ W
-        rows = {"device": [], "origin": [], "step": [], "truth": [], "prediction": []}
-        ts = pdf["timestamp"].to_numpy()
-        for k, i in enumerate(origins):
-            rows["device"] += [pdf["device"].iloc[0]] * horizon
-            rows["origin"] += [ts[i]] * horizon
-            rows["step"] += list(range(1, horizon + 1))
-            rows["truth"] += Yva[k].tolist()
-            rows["prediction"] += P[k].tolist()
-        return pd.DataFrame(rows)[cols]
-
-    return hw.groupBy("device").applyInPandas(fit, "device string, origin timestamp, step int, truth double, prediction double")
-
-
-def forecast_mae(forecasts: DataFrame) -> DataFrame:
-    """Validation mean absolute error per station."""
-    return forecasts.groupBy("device").agg(F.avg(F.abs(F.col("truth") - F.col("prediction"))).alias("mae"))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorframe.columns import HOURLY_METRICS
-from sensorframe.plans import models
+from sensorframe.plans import forecaster, models
 
 
 def build_hourly(spark, folder, n=1500, spikes=(), copy_target_into=None, seed=7):
@@ -87,7 +87,7 @@ def test_planted_copy_is_kept_ranked_first_and_predicts(spark, workdir):
 
 def test_forecaster_beats_last_value_on_daily_signal(spark, workdir):
     base = build_hourly(spark, os.path.join(workdir, "fc"), n=4000)
-    fc = models.temperature_forecast_model(spark, base).toPandas()
+    fc = forecaster.temperature_forecast_model(spark, base).toPandas()
     assert not fc.empty and set(fc["step"]) == set(range(1, 73))
     hw = spark.read.parquet(os.path.join(base, "hourly_weather.parquet")).toPandas().sort_values("timestamp")
     last = dict(zip(hw["timestamp"].shift(-1), hw["air_temperature"]))
@@ -95,6 +95,27 @@ def test_forecaster_beats_last_value_on_daily_signal(spark, workdir):
     assert (fc["truth"] - fc["prediction"]).abs().mean() < (fc["truth"] - fc["last"]).abs().mean()
 
 
+def test_forecasts_by_blocks_equal_a_fit_on_the_whole_series(spark, workdir):
+    base = build_hourly(spark, os.path.join(workdir, "fc"), n=900)
+    size = {"history": 50, "step": 7, "horizon": 5}
+    found = forecaster.temperature_forecast_model(spark, base, block=1, **size)  # blocks take twice a sample's rows at least
+    mae = forecaster.forecast_mae(found).first()["mae"]
+    found = found.toPandas().sort_values(["origin", "step"])
+    hw = spark.read.parquet(os.path.join(base, "hourly_weather.parquet")).toPandas().sort_values("timestamp").dropna(subset=forecaster.INPUTS)
+    raw, split = hw[forecaster.INPUTS].to_numpy(), int(len(hw) * 0.7)
+    z = (raw - raw[:split].mean(0)) / raw[:split].std(0)
+    pick = lambda low, high: range(low + 50, high - 5 + 1)
+    inputs = lambda rows: np.array([[*z[i - 50 : i : 7].ravel(), 1.0] for i in rows])
+    labels = lambda rows: np.array([raw[i : i + 5, 1] for i in rows])
+    x, y = inputs(pick(0, split)), labels(pick(0, split))
+    weights = np.linalg.solve(x.T @ x + np.eye(x.shape[1]), x.T @ y)
+    rows = pick(split, len(hw))
+    np.testing.assert_allclose(found["prediction"], (inputs(rows) @ weights).ravel(), atol=1e-8)
+    np.testing.assert_array_equal(found["truth"], labels(rows).ravel())
+    assert list(found["origin"][::5]) == list(hw["timestamp"].iloc[rows.start : rows.stop])
+    assert math.isclose(mae, np.abs(inputs(rows) @ weights - labels(rows)).mean())
+
+
 def test_reconstruction_scores_only_test_rows_and_reloads(spark, workdir):
     base = build_hourly(spark, os.path.join(workdir, "rec"), n=400, spikes=(390,))
     path = os.path.join(workdir, "model")
