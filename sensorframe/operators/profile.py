@@ -1,20 +1,24 @@
 """Per-series summaries: describe, approximate describe, null counts, extent, histogram.
 
-All are grouped aggregations with a partial step before the shuffle. Exact
-quartiles (``percentile``) hold a series' values in one aggregation buffer;
-for very long series use :func:`approx_describe`, whose quantile sketch merges
-partial results.
+All are grouped aggregations with a partial step before the shuffle, so no
+task holds a series' values. Exact quartiles take two passes: a sketch gives a
+narrow range of values around each quartile, then only the values in these
+ranges are counted one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..columns import q
 
+QUARTILES = {0.25: "p25", 0.5: "p50", 0.75: "p75"}
+
 
 def long_form(df: DataFrame, ids: Sequence[str], metrics: Sequence[str], name: str = "metric",
               value: str = "value") -> DataFrame:
@@ -22,19 +26,43 @@ def long_form(df: DataFrame, ids: Sequence[str], metrics: Sequence[str], name: s
     return df.unpivot(list(ids), list(metrics), name, value)
 
 
-def describe(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+def describe(long: DataFrame, keys: Sequence[str], value: str = "value", accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max of non-null values per series."""
-    v = F.col(q(value))
-    return long.groupBy(*[q(k) for k in keys]).agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, F.lit(0.25)).alias("p25"),
-        F.percentile(v, F.lit(0.5)).alias("p50"),
-        F.percentile(v, F.lit(0.75)).alias("p75"),
-        F.max(v).alias("max"),
-    )
+    v, kq = F.col(q(value)), [q(k) for k in keys]
+    # The sketch errs by at most 1 / accuracy of the rows, so these ranges hold the values next to each quartile.
+    ends = [share + side * 5 / accuracy for share in QUARTILES for side in (-1, 1)]
+    stats = long.groupBy(*kq).agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+        F.max(v).alias("max"), F.percentile_approx(v, ends, accuracy).alias("__ends"))
+    found = stats.join(quartiles(long.where(v.isNotNull()), stats, keys, value, accuracy), same_keys(keys), "left")
+    return found.select(*kq, "count", "mean", "std", "min", *QUARTILES.values(), "max")
+
+
+def same_keys(keys: Sequence[str]) -> Column:
+    """Joins series with a side whose keys are named ``__k0``, ``__k1`` and so on; NULL keys are equal."""
+    return reduce(and_, [F.col(q(k)).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)])
+
+
+def quartiles(long: DataFrame, stats: DataFrame, keys: Sequence[str], value: str, accuracy: int) -> DataFrame:
+    """Exact quartiles per series from its ``count`` and, for long series, a range of values around each (``__ends``)."""
+    v, named = F.col(q(value)), [f"__k{i}" for i in range(len(keys))]
+    whole = F.array(*[F.col(c) for _ in QUARTILES for c in ("min", "max")])
+    ends = F.when(F.col("count") > accuracy, F.col("__ends")).otherwise(whole).alias("__ends")
+    ranges = stats.select(*[F.col(q(k)).alias(n) for k, n in zip(keys, named)], "count", ends)
+    # Values below a range count together as NULL, those above it don't matter.
+    near = F.filter(F.array(*[
+        F.struct(F.lit(i).alias("nth"), (v <= F.col("__ends")[2 * i + 1]).alias("low"), F.when(v >= F.col("__ends")[2 * i], v).alias("at"))
+        for i in range(len(QUARTILES))]), lambda x: x["low"])
+    counted = (long.join(ranges, same_keys(keys)).select(*named, "count", F.explode(near).alias("x"))
+               .groupBy(*named, "count", "x.nth", "x.at").agg(F.count("*").alias("n")))
+    upto = F.sum("n").over(Window.partitionBy(*named, "nth").orderBy(F.col("at").asc_nulls_first()))
+    place = F.element_at(F.array(*map(F.lit, QUARTILES)), F.col("nth") + 1) * (F.col("count") - 1)
+    counted = counted.withColumn("upto", upto).withColumn("place", place)
+    value_at = lambda rank: F.max(F.when((F.col("upto") > rank) & (F.col("upto") - F.col("n") <= rank), F.col("at")))
+    pair = counted.groupBy(*named, "nth", "place").agg(value_at(F.floor("place")).alias("a"), value_at(F.ceil("place")).alias("b"))
+    part = F.col("place") - F.floor("place")
+    exact = F.when(F.col("a") == F.col("b"), F.col("a")).otherwise(F.col("a") * (1 - part) + F.col("b") * part)
+    return pair.groupBy(*named).agg(*[F.max(F.when(F.col("nth") == i, exact)).alias(n) for i, n in enumerate(QUARTILES.values())])
 
 
 def approx_describe(long: DataFrame, keys: Sequence[str], value: str = "value", accuracy: int = 10_000) -> DataFrame:

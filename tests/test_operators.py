@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -218,6 +219,20 @@ def test_describe_matches_pandas(spark):
         assert r[ours] == pytest.approx(d[theirs])
 
 
+def test_quartiles_are_exact_for_long_skewed_and_nameless_series(spark):
+    """Made-up series: many values, mostly one value, one far outlier, not-a-number, all NULL, and a NULL key."""
+    rng = np.random.default_rng(1)
+    series = {"long": rng.normal(size=30_001).tolist(), "ties": [0.0] * 9_000 + rng.exponential(size=2_000).tolist(), "far": [1e300, *rng.random(50).tolist()],
+              "nan": [1.0, 2.0, float("nan")], "none": [None, None], None: [3.0, None, 4.0], "two": [-1.0, 5.0]}
+    df = spark.createDataFrame([(k, v) for k, own in series.items() for v in own], "k string, value double").repartition(5)
+    want = df.groupBy("k").agg(*[F.percentile("value", F.lit(p)).alias(n) for p, n in profile.QUARTILES.items()])
+    got = profile.describe(df, ["k"])
+    rows = lambda d: {r["k"]: [r["p25"], r["p50"], r["p75"]] for r in d.collect()}
+    assert rows(got).keys() == series.keys()
+    for k, own in rows(want).items():
+        assert rows(got)[k] == (own if None in own else pytest.approx(own, rel=1e-12, nan_ok=True)), k
+
+
 def test_hourly_metrics_are_the_stored_columns(spark, sf):
     hw = spark.read.parquet(f"{sf}/hourly_weather.parquet")
     assert hw.columns == ["device", "timestamp", *HOURLY_METRICS]
