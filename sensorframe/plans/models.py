@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ..columns import HOURLY_METRICS, q
 from ..operators import profile
-from ..operators.series import top_k
-from ..session import job, scratch_path
+from ..operators.series import block_frames, top_k
+from ..session import job, scratch_path, shared_dir
 from ..sources.sinks import write_report
 from . import trees
 from .stored import complete_rows, hourly_weather, with_last_rows_split
@@ -151,42 +151,76 @@ def write_isolation_reports(spark: SparkSession, base: str, out_dir: str) -> Non
 
 # ---------------------------------------------------------------- window reconstruction
 
-def _windows(x: np.ndarray, steps: int) -> np.ndarray:
-    if x.size < steps:
-        return np.empty((0, steps))
-    return np.lib.stride_tricks.sliding_window_view(x, steps)
+def _home_windows(pdf: pd.DataFrame, steps: int) -> np.ndarray:
+    """(windows, metrics, steps): the windows that end at the block's own rows."""
+    pdf = pdf.sort_values("__i", ignore_index=True)
+    ends = np.flatnonzero(pdf["__home"] & (pdf["__i"] >= steps))
+    values = pdf[[f"z_{m}" for m in HOURLY_METRICS]].to_numpy(dtype=float)
+    if not len(ends):
+        return np.empty((0, len(HOURLY_METRICS), steps))
+    return np.lib.stride_tricks.sliding_window_view(values, steps, axis=0)[ends - steps + 1]
+
+
+def _loss(windows: np.ndarray, mean: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Mean absolute error of each window's reconstruction."""
+    return np.abs((windows - mean) @ basis.T @ basis + mean - windows).mean(axis=1)
 
 
 @job
-def fit_reconstructors(spark: SparkSession, base: str, steps: int = 24, test_rows: int = 24, components: int = 4) -> DataFrame:
+def fit_reconstructors(spark: SparkSession, base: str, steps: int = 24, test_rows: int = 24, components: int = 4,
+                       block: int = 8192) -> DataFrame:
     """Per series: min-max scaling on training rows and a linear autoencoder (PCA) of 24-row windows.
 
     The parameter table (one row per series) is the stored model; ``threshold``
-    is the largest reconstruction loss over training windows.
+    is the largest reconstruction loss over training windows. The principal
+    components need only the sums and products of the windows, which add up over
+    blocks of rows, so a long series spreads over many tasks. Series with fewer
+    than ``steps`` training rows have no model.
     """
-    hw = with_last_rows_split(complete_rows(hourly_weather(spark, base)), test_rows)
-    long = profile.long_form(hw, ["device", "timestamp", "split"], HOURLY_METRICS)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("timestamp")
-        train = pdf.loc[pdf["split"] == "train", "value"].to_numpy(dtype=float)
-        key = pdf.iloc[0]
-        if train.size < steps:
-            return pd.DataFrame(columns=["device", "metric", "lo", "range", "mean", "basis", "threshold"])
-        lo, hi = float(train.min()), float(train.max())
-        rng = (hi - lo) or 1.0
-        W = _windows((train - lo) / rng, steps)
-        mu = W.mean(axis=0)
-        _, _, vt = np.linalg.svd(W - mu, full_matrices=False)
-        basis = vt[: min(components, vt.shape[0])]
-        recon = (W - mu) @ basis.T @ basis + mu
-        threshold = float(np.abs(recon - W).mean(axis=1).max())
-        return pd.DataFrame({"device": [key["device"]], "metric": [key["metric"]], "lo": [lo], "range": [rng],
-                             "mean": [mu.tolist()], "basis": [basis.tolist()], "threshold": [threshold]})
-
-    schema = ("device string, metric string, lo double, range double, mean array<double>, "
-              "basis array<array<double>>, threshold double")
-    return long.groupBy("device", "metric").applyInPandas(fit, schema)
+    rows = with_last_rows_split(complete_rows(hourly_weather(spark, base)), test_rows).where(F.col("split") == "train")
+    extent = rows.groupBy("device").agg(*[F.min(q(m)).alias(f"lo_{m}") for m in HOURLY_METRICS],
+                                        *[F.max(q(m)).alias(f"hi_{m}") for m in HOURLY_METRICS])
+    width = {m: F.when(F.col(f"hi_{m}") > F.col(f"lo_{m}"), F.col(f"hi_{m}") - F.col(f"lo_{m}")).otherwise(1.0) for m in HOURLY_METRICS}
+    scaled = rows.join(extent, "device").select("device", F.col("row_number").alias("__i"), *[((F.col(q(m)) - F.col(f"lo_{m}")) / width[m]).alias(f"z_{m}") for m in HOURLY_METRICS])
+    blocks = block_frames(scaled, ["device"], "__i", steps - 1, block=block)
+
+    def sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Of each metric's windows: the number, the sum and the sum of products, in one array."""
+        found = _home_windows(pdf, steps)
+        parts = [np.concatenate([[len(w)], w.sum(axis=0), (w.T @ w).ravel()]) for w in found.transpose(1, 0, 2)] if len(found) else []
+        return pd.DataFrame({"device": pdf["device"].iloc[0], "metric": HOURLY_METRICS[: len(parts)], "sums": parts})
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = np.array(pdf["sums"].iloc[0])
+        n, mean = total[0], total[1 : steps + 1] / total[0]
+        _, vectors = np.linalg.eigh(total[steps + 1 :].reshape(steps, steps) / n - np.outer(mean, mean))
+        basis = vectors[:, ::-1].T[: min(components, int(n))]
+        return pdf[["device", "metric"]].assign(mean=[mean.tolist()], basis=[basis.tolist()])
+
+    def largest_loss(pdf: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        found = _home_windows(pdf, steps) if len(pdf) else []
+        if not len(found) or models.empty:
+            return pd.DataFrame(columns=["device", "metric", "loss"])
+        losses = [_loss(found[:, HOURLY_METRICS.index(m.metric)], np.array(m.mean), np.array(m.basis.tolist())).max()
+                  for m in models.itertuples()]
+        return pd.DataFrame({"device": models["station"], "metric": models["metric"], "loss": losses})
+
+    added = (blocks.groupBy("device", "__block").applyInPandas(sums, "device string, metric string, sums array<double>")
+             .select("device", "metric", F.posexplode("sums").alias("at", "part"))
+             .groupBy("device", "metric", "at").agg(F.sum("part").alias("total"))
+             .groupBy("device", "metric").agg(F.array_sort(F.collect_list(F.struct("at", "total")))["total"].alias("sums")))
+    shared_dir(spark)
+    models = (added.groupBy("device", "metric")
+              .applyInPandas(solve, "device string, metric string, mean array<double>, basis array<array<double>>").checkpoint())
+    sent = blocks.select(F.col("device").alias("station"), F.col("__block").alias("part")).distinct().join(
+        models.withColumnRenamed("device", "station"), "station")
+    thresholds = (blocks.groupBy("device", "__block").cogroup(sent.groupBy("station", "part"))
+                  .applyInPandas(largest_loss, "device string, metric string, loss double")
+                  .groupBy("device", "metric").agg(F.max("loss").alias("threshold")))
+    scales = extent.select("device", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"lo_{m}").alias("lo"), width[m].alias("range")) for m in HOURLY_METRICS])).alias("s"))
+    return (scales.select("device", "s.*").join(models, ["device", "metric"]).join(thresholds, ["device", "metric"])
+            .select("device", "metric", "lo", "range", "mean", "basis", "threshold"))
 
 
 @job
@@ -219,8 +253,7 @@ def reconstruction_anomaly_report(spark: SparkSession, base: str, steps: int = 2
         if test.size == 0:
             return pd.DataFrame(columns=cols)
         W = np.stack([x[i - steps:i] for i in test])
-        recon = (W - mu) @ basis.T @ basis + mu
-        loss = np.abs(recon - W).mean(axis=1)
+        loss = _loss(W, mu, basis)
         out = data.iloc[test][["device", "metric", "timestamp", "value"]].copy()
         out["loss"], out["threshold"], out["anomaly"] = loss, thr, loss > thr
         return out[cols]

@@ -126,3 +126,17 @@ def test_reconstruction_scores_only_test_rows_and_reloads(spark, workdir):
     assert later["anomaly"].any()
     again = models.reconstruction_anomaly_report(spark, base, model_path=path, train_model=False).toPandas()
     assert sorted(again["loss"].round(9)) == sorted(rows["loss"].round(9))
+
+
+def test_reconstruction_by_blocks_equals_a_fit_on_the_whole_series(spark, workdir):
+    base = build_hourly(spark, os.path.join(workdir, "rec"), n=400)
+    found = {r.metric: r for r in models.fit_reconstructors(spark, base, block=1).collect()}  # blocks take twice a window's rows at least
+    hw = spark.read.parquet(os.path.join(base, "hourly_weather.parquet")).toPandas().sort_values("timestamp")
+    assert found.keys() == set(HOURLY_METRICS)
+    for metric, model in found.items():
+        x = hw[metric].to_numpy()[:-24]
+        w = np.lib.stride_tricks.sliding_window_view((x - x.min()) / (x.max() - x.min()), 24)
+        _, _, basis = np.linalg.svd(w - w.mean(0), full_matrices=False)
+        errors = np.abs((w - w.mean(0)) @ basis[:4].T @ basis[:4] + w.mean(0) - w).mean(1)
+        assert model.threshold == pytest.approx(errors.max(), rel=1e-6)
+        assert (model.lo, model.range) == (x.min(), x.max() - x.min())
