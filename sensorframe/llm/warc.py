@@ -17,7 +17,7 @@ from hashlib import sha1
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.llm.common import sized_broadcast
@@ -26,7 +26,6 @@ from sensorframe.llm.files import create, publish, read
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "temporary string, file string, shard int, records long, bytes long, first_id long, last_id long"
 SPACE_ID = 0x7A3C5B1E_9D2F_8000 << 64 | 1 << 127  # the upper half of record ids; the lower half is the page_id
-RANGES = 4096  # equal id ranges that are weighed to place the cuts
 
 
 def record_id(page_id: int) -> str:
@@ -66,23 +65,24 @@ def with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     digests = rows.where(F.octet_length("html") >= least_bytes).select("page_id", F.unhex(F.sha1("html")).alias("sha"))
     kept = digests.groupBy("sha").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = digests.join(kept, "sha").where("page_id != original").select("page_id", "original").distinct().checkpoint()
-    return rows.join(sized_broadcast(revisits, revisits.count()), "page_id", "left")
+    revisits = digests.join(kept, "sha").where("page_id != original").select("page_id", "sha", "original").distinct().checkpoint()
+    # A page_id may stand for several payloads, so the payload decides too.
+    sha = F.when(F.octet_length("html") >= least_bytes, F.unhex(F.sha1("html")))
+    return rows.withColumn("sha", sha).join(sized_broadcast(revisits, revisits.count()), ["page_id", "sha"], "left").drop("sha")
 
 
-def cuts(pages: DataFrame, shard_bytes: int) -> list[int]:
-    """First page_ids of all shards but the first."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return []
-    width = (high - low) // RANGES + 1
-    sizes = pages.groupBy(F.floor((F.col("page_id") - low) / width).cast("long").alias("range")).agg(
-        F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 600).alias("bytes")).collect()  # at most RANGES rows
-    weight = np.zeros(RANGES + 1)
-    for r in sizes:
-        weight[r["range"]] = r["bytes"]
-    shard = (np.cumsum(weight) - weight) // shard_bytes
-    return [int(low + width * i) for i in np.flatnonzero(np.diff(shard)) + 1]
+def cuts(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """First page_ids of all shards but the first: a shard begins where the bytes of all smaller ids fill the ones before.
+
+    The ids are summed up in ranges, each from where the ranges before it end, so any spread of ids gives even shards.
+    """
+    sizes = pages.groupBy("page_id").agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 600).alias("bytes"))
+    sizes = sizes.repartitionByRange("page_id").withColumn("range", F.spark_partition_id()).checkpoint()
+    earlier = lambda window: F.coalesce(F.sum("bytes").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = sizes.groupBy("range").agg(F.sum("bytes").alias("bytes")).select("range", earlier(Window.orderBy("range")).alias("base"))
+    placed = sizes.withColumn("before", earlier(Window.partitionBy("range").orderBy("page_id"))).join(F.broadcast(ranges), "range")
+    starts = placed.groupBy(F.floor((F.col("base") + F.col("before")) / shard_bytes).alias("shard")).agg(F.min("page_id").alias("first"))
+    return np.sort(np.array([r["first"] for r in starts.select("first").collect()], np.int64))[1:]
 
 
 def write_warc(pages: DataFrame, folder: str, date: str, least_bytes: int = 0, shard_bytes: int = 1 << 26, file_bytes: int = 1 << 25) -> DataFrame:
@@ -92,11 +92,12 @@ def write_warc(pages: DataFrame, folder: str, date: str, least_bytes: int = 0, s
     An empty table gives an empty manifest.
     """
     pages = pages.where("page_id is not null")
-    starts = cuts(pages, shard_bytes)
-    shard = F.lit(0)
-    if starts:
-        bounds = F.array(*[F.lit(s).cast("long") for s in starts])
-        shard = F.size(F.filter(bounds, lambda s: s <= F.col("page_id")))
+    starts = cuts(pages, shard_bytes)  # one number for each shard
+    shared = pages.sparkSession.sparkContext.broadcast(starts)
+
+    @F.arrow_udf("int")
+    def shard(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(shared.value, ids.to_numpy(zero_copy_only=False), side="right").astype(np.int32))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attempt, out, row = uuid.uuid4().hex, None, None
@@ -129,8 +130,8 @@ def write_warc(pages: DataFrame, folder: str, date: str, least_bytes: int = 0, s
                 publish(row["temporary"], row["file"])
             yield batch
 
-    rows = with_originals(pages, least_bytes).withColumn("shard", shard)
-    (rows.repartition(len(starts) + 1, "shard").sortWithinPartitions("shard", "page_id", "url", "html")
+    rows = with_originals(pages, least_bytes).withColumn("shard", shard("page_id"))
+    (rows.repartitionById(len(starts) + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", "url", "html")
      .mapInArrow(write, MANIFEST).write.parquet(f"{folder}/_manifest"))
     spark = pages.sparkSession
     written = spark.read.parquet(f"{folder}/_manifest")
