@@ -14,7 +14,7 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -46,15 +46,19 @@ def fingerprint(text: bytes, words: int = 3) -> int:
     return int.from_bytes(np.packbits(ones * 2 > len(every), bitorder="little").tobytes(), "little")
 
 
-def with_fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (a signed long) of every row."""
+def fingerprints(text: Column, words: int = 3) -> Column:
+    """A column with the fingerprint of each text, as a signed long."""
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
         data, at = utf8(texts)
         return pa.array(np.array([fingerprint(data[a:b].tobytes(), words) for a, b in zip(at[:-1], at[1:])], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", simhash.asNondeterministic()(F.col("text")).alias("fingerprint"))
+    return simhash.asNondeterministic()(text)
+
+
+def as_hex(fingerprint: Column) -> Column:
+    return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
 def mask(bits: range | tuple[int, ...]) -> int:
@@ -140,21 +144,32 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     component_id is the smallest doc_id among them. Texts without words, null ones included, have fingerprint 0 and are
     linked like any other. Repeated rows stay; rows with a null doc_id take part with an id of their own: null.
     """
-    prints = with_fingerprints(docs, words).checkpoint()
+    prints = docs.select("doc_id", fingerprints(F.col("text"), words).alias("fingerprint")).checkpoint()
     distinct = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
     roots = components(close_links(distinct))
     owner = (distinct.join(roots, "node", "left")
              .select("fingerprint", F.coalesce("root", "node").alias("component_id")))
     return (prints.join(owner, "fingerprint", "left")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+            .select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"),
                     F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
 
 
 def keep_one_each(docs: DataFrame, words: int = 3) -> DataFrame:
-    """The rows of ``docs`` that stand for their group of near-duplicates: those with its smallest doc_id.
+    """One row of ``docs`` for each group of near-duplicates: one with its smallest doc_id.
 
-    Rows with a null doc_id can't be told apart and all stay.
+    Of repeated rows one stays. Where rows with one doc_id hold different texts, each counts with the group of its own
+    text. Rows with a null doc_id can't be told apart and all stay.
     """
-    name = unique_name("doc")
-    kept = near_duplicates(docs, words).where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
-    return docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col(name), "left_semi").unionByName(docs.where("doc_id is null"))
+    name, mark, own = unique_name("doc"), unique_name("fingerprint"), unique_name("own")
+    found = near_duplicates(docs, words).where("doc_id is not null").checkpoint()
+    first = F.col("doc_id") == F.col("component_id")
+    ids = found.groupBy(F.col("doc_id").alias(name)).agg(F.count("*").alias("rows"), F.bool_or(first).alias("first")).where("first")
+    of = lambda chosen: docs.join(chosen.select(name), F.col("doc_id") == F.col(name), "left_semi")
+    kept = of(ids.where("rows = 1")).unionByName(docs.where("doc_id is null"))
+    repeated = ids.where("rows > 1")
+    if repeated.isEmpty():
+        return kept
+    firsts = found.where(first).select(F.col("doc_id").alias(name), F.col("fingerprint").alias(own)).distinct()
+    rows = of(repeated).withColumn(mark, as_hex(fingerprints(F.col("text"), words)))
+    rows = rows.join(firsts, (F.col("doc_id") == F.col(name)) & (F.col(mark) == F.col(own)), "left_semi")
+    return kept.unionByName(rows.drop(mark).dropDuplicates(["doc_id"]))
