@@ -1,7 +1,7 @@
 """License notices in documents, found by how well known wordings help to compress them.
 
-A word that speaks of licences or rights makes a candidate of the text around it: as many words on both sides as the
-longest wording has, within the paragraph. Where its words repeat a known wording, but for a few named differences, they are
+Each wording has a few cue words of which at least one must stand in every notice that follows it. A cue makes a candidate
+of the text around it: as many words on both sides as the longest wording has, within the paragraph. Where its words repeat a known wording, but for a few named differences, they are
 compressed alone and with that wording as a raw dictionary. The wording that saves most bytes wins, and the search goes on
 behind its words.
 """
@@ -85,7 +85,8 @@ CC0-1.0
 This work is dedicated to the public domain under CC0 1.0.
 """
 
-CUE = r"(?i)licen[sc]e|copyright|permission|redistribut|public domain"
+#: Words that turn a notice into its opposite, within it or right before it.
+DENIALS = frozenset("no not never without except excluding neither nor non isn't aren't unlicensed".split())
 EMPTY_LINE = re.compile(r"(?>\r\n?|\n)[^\S\r\n]*(?>\r\n?|\n)")
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 CLOSING = re.compile(r"[^\w\s]*")
@@ -99,6 +100,7 @@ class Wording:
     words: list[str]
     count: Counter
     pack: zstandard.ZstdCompressor
+    telling: frozenset[str]  # words that set it apart from nearly the same wording of another licence
 
 
 def words_of(text: str) -> list[str]:
@@ -106,14 +108,32 @@ def words_of(text: str) -> list[str]:
 
 
 def wordings(text: str = WORDINGS) -> list[Wording]:
-    out = []
-    for entry in text.strip().split("\n\n"):
-        name, _, notice = entry.partition("\n")
+    entries = [e.partition("\n")[::2] for e in text.strip().split("\n\n") if words_of(e.partition("\n")[2])]
+    counts, out = [Counter(words_of(notice)) for _, notice in entries], []
+    for (name, notice), own in zip(entries, counts):
         known = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        out.append(Wording(name, notice.encode(), words_of(notice), Counter(words_of(notice)), zstandard.ZstdCompressor(level=LEVEL, dict_data=known)))
+        telling = {w for (other, _), c in zip(entries, counts) if other != name and 4 * (own & c).total() > 3 * max(own.total(), c.total())
+                   for w in ((own - c) + (c - own))}
+        out.append(Wording(name, notice.encode(), words_of(notice), own, zstandard.ZstdCompressor(level=LEVEL, dict_data=known), frozenset(telling)))
     return out
 
 
+def cue_words(known: list[Wording], most: float) -> str:
+    """A pattern of the words to look for: of each wording so many that a notice can't have changed all of them.
+
+    Words that several wordings share come first, then long ones, which are rare in other text.
+    """
+    sharing, cues = Counter(w for k in known for w in k.count), set()
+    for k in known:
+        spare = int(most * len(k.words)) - sum(k.count[w] for w in cues)
+        for w in sorted(k.count.keys() - cues, key=lambda w: (-len(w) - min(sharing[w], 5), w)):
+            if spare < 0:
+                break
+            cues.add(w)
+            spare -= k.count[w]
+    return "(?iu)" + ("|".join(re.escape(w) for w in sorted(cues)) or "(?!)")
+
+
 def paragraphs_of(text: str) -> list[tuple[int, int]]:
     gaps = [m.span() for m in EMPTY_LINE.finditer(text)]
     return list(zip([0, *(b for _, b in gaps)], [*(a for a, _ in gaps), len(text)]))
@@ -145,9 +165,10 @@ def align(known: list[str], block: list[str], most: float) -> tuple[int, int, li
 def find_notices(text: str, known: list[Wording], most: float = 0.1) -> list[tuple]:
     """(start, end, license, bytes saved, differences) of each notice that departs in at most ``most`` of its words.
 
-    A wording with a different number, such as another version, is never taken for the same.
+    A changed number, such as another version, a denial, or a change of the words that tell two licences apart rules a
+    wording out.
     """
-    plain, cue, out = zstandard.ZstdCompressor(level=LEVEL), re.compile(CUE), []
+    plain, cue, out = zstandard.ZstdCompressor(level=LEVEL), re.compile(cue_words(known, most)), []
     reach = int(max((len(w.words) for w in known), default=0) * (1 + most)) + 1
     for start, end in paragraphs_of(text):
         cues = [m.start() for m in cue.finditer(text, start, end)]
@@ -183,7 +204,10 @@ def best_wording(text: str, spans: list[tuple[int, int]], known: list[Wording],
     found = []
     for i, w in enumerate(able):
         a, b, odd = align(w.words, words, most)
-        if sum(max(len(x.split()), len(y.split())) for x, y in odd) <= most * len(w.words) and not any(c.isdigit() for pair in odd for c in "".join(pair)):
+        changed = [x for pair in odd for x in " ".join(pair).split()]
+        if sum(max(len(x.split()), len(y.split())) for x, y in odd) > most * len(w.words) or DENIALS & {*changed, *words[max(0, a - 1) : a]}:
+            continue
+        if not any(x in w.telling or any(c.isdigit() for c in x) for x in changed):
             own = text[spans[a][0] : CLOSING.match(text, spans[b - 1][1]).end()].encode()
             found.append((len(plain.compress(own)) - len(w.pack.compress(own)), len(w.words), i, a, b, odd))
     if not found:
@@ -205,5 +229,5 @@ def scan_licenses(docs: DataFrame, known: str = WORDINGS) -> DataFrame:
         names = ("start", "end", "license", "saved_bytes", "differences")
         return pa.array([[dict(zip(names, n)) for n in find_notices(t.as_py() or "", templates)] for t in texts], kind)
 
-    return (docs.select("doc_id", "text").where(F.col("text").rlike(CUE))
+    return (docs.select("doc_id", "text").where(F.col("text").rlike(cue_words(wordings(known), 0.1)))
             .select("doc_id", F.explode(scan.asNondeterministic()(F.col("text"))).alias("notice")).select("doc_id", "notice.*"))
