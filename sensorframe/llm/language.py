@@ -7,11 +7,14 @@ it is rejected if even that is higher than almost every known text of the langua
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +30,9 @@ SLACK = 1.5  # times the highest excess seen among known texts
 
 
 def letter_table() -> np.ndarray:
-    """For each code point of the basic plane its lower-case letter, or a space for all that isn't a letter."""
-    table = np.full(65536, SPACE, np.uint32)
-    for c in range(65536):
+    """For each code point its lower-case letter, or a space for all that isn't a letter."""
+    table = np.full(sys.maxunicode + 1, SPACE, np.uint32)
+    for c in range(len(table)):
         x = chr(c)
         if x.isalpha():
             table[c] = ord(x.lower()) if len(x.lower()) == 1 else c
@@ -40,11 +43,10 @@ _LETTERS: list[np.ndarray] = []
 
 
 def letters(text: bytes) -> np.ndarray:
-    """Lower-case letters with one space between words and at both ends; code points above the basic plane count as letters."""
+    """Lower-case letters with one space between words and at both ends."""
     if not _LETTERS:
         _LETTERS.append(letter_table())
-    raw = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    low = np.where(raw < 65536, _LETTERS[0][np.minimum(raw, 65535)], raw)
+    low = _LETTERS[0][np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)]
     low = np.concatenate([[SPACE], low, [SPACE]]).astype(np.uint32)
     return low[np.concatenate([[True], (low[1:] != SPACE) | (low[:-1] != SPACE)])]
 
@@ -116,14 +118,18 @@ def entropies(m: LanguageModels, text: bytes) -> tuple[np.ndarray, int]:
 def count_grams(texts: list[bytes]) -> list[dict[str, np.ndarray]]:
     """For n = 1 to ORDER the n-grams of one language: hash, hash without the first character, context hash, count."""
     pad = np.full(ORDER - 2, SPACE, np.uint32)
-    x = np.concatenate([p for t in texts for p in (pad, letters(t))] or [np.zeros(0, np.uint32)])
+    texts = [np.concatenate([pad, letters(t)]) for t in texts]
+    x = np.concatenate(texts or [np.zeros(0, np.uint32)])
+    left = np.repeat(np.cumsum([len(t) for t in texts]), [len(t) for t in texts]) - np.arange(len(x)) if texts else x  # characters to the text's end
     out = []
     for n in range(1, ORDER + 1):
         if len(x) < ORDER:
             out.append({k: np.zeros(0, np.uint64) for k in ("key", "tail", "context")} | {"count": np.zeros(0, np.int64)})
             continue
-        key, first, count = np.unique(grams(x, n), return_index=True, return_counts=True)
-        tail = grams(x[1:], n - 1)[np.minimum(first, len(x) - n)] if n > 1 else np.zeros(len(key), np.uint64)
+        whole = np.flatnonzero(left >= n)
+        key, first, count = np.unique(grams(x, n)[whole], return_index=True, return_counts=True)
+        first = whole[first]
+        tail = grams(x[1:], n - 1)[first] if n > 1 else np.zeros(len(key), np.uint64)
         context = grams(x[:-1], n - 1)[first] if n > 1 else np.zeros(len(key), np.uint64)
         out.append({"key": key, "tail": tail, "context": context, "count": count})
     return out
@@ -174,54 +180,84 @@ def join_languages(names: list[str], models: list[list[dict[str, np.ndarray]]])
     return m
 
 
-def calibrate(m: LanguageModels, texts: dict[str, list[bytes]]) -> None:
-    """Set each language's limits from known texts that its counts don't hold."""
+def calibrate(m: LanguageModels, found: dict[str, list[tuple[float, int]]]) -> None:
+    """Set each language's limits from the entropies and lengths of known texts that its counts don't hold."""
     for i, name in enumerate(m.names):
-        found = [(e[i], n) for e, n in (entropies(m, t) for t in texts[name]) if n]
-        if not found:
+        if not found.get(name):
             m.limits[i] = (0, 1, np.inf)
             continue
-        e, n = np.array(found).T
+        e, n = np.array(found[name]).T
         usual = np.average(e, weights=n)
         off = (e - usual) * np.sqrt(n)
         spread = max(float(np.sqrt(np.mean(off**2))), 1e-6)
         m.limits[i] = (usual, spread, SLACK * max(4.0, off.max() / spread))
 
 
+PARTS = ("key", "tail", "context")
+
+
+def counted_grams(rows: DataFrame) -> DataFrame:
+    """lang, n, key, tail, context and count of every n-gram in the whole texts of ``rows`` (lang, text)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch["lang"].unique().to_pylist():
+                texts = batch.filter(pc.equal(batch["lang"], lang))["text"].to_pylist()
+                for n, own in enumerate(count_grams([t.encode() for t in texts]), 1):
+                    size = len(own["key"])
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * size, pa.string()), "n": np.full(size, n, np.int32), "count": own["count"]}
+                                                     | {k: own[k].view(np.int64) for k in PARTS})
+
+    found = rows.select("lang", "text").mapInArrow(count, "lang string, n int, count long, key long, tail long, context long")
+    return found.groupBy("lang", "n", "key").agg(F.sum("count").alias("count"), F.min("tail").alias("tail"), F.min("context").alias("context"))
+
+
 def fit_languages(docs: DataFrame, sample: int = 1200, folds: int = 5) -> LanguageModels:
     """Learn one model for each non-null ``lang`` from about ``sample`` of its documents, taken by hash; never from fold 0.
 
-    A tenth of them set the rejection limits instead. Long documents give four pieces of 1,000 characters.
+    A tenth of them set the rejection limits instead; of a language with few documents, all serve both ends. Texts are
+    read whole.
     """
     known = docs.select("doc_id", "lang", "text").where(
         "lang is not null and text is not null and doc_id is not null").where(fold(F.col("doc_id"), folds) != 0)
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    nothing = join_languages(["und"], [smooth(count_grams([]))])
     if not sizes:
-        return join_languages(["und"], [smooth(count_grams([]))])
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    rate = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, sample / n))])
-    gap = F.greatest(F.length("text") - 1000, F.lit(0)) / 3
-    piece = F.concat_ws(" ", *[F.substring("text", (gap * k).cast("int") + 1, F.lit(1000)) for k in range(4)])
-    rows = known.where(draw < rate[F.col("lang")]).select(
-        "doc_id", "lang", F.when(F.length("text") <= 4000, F.col("text")).otherwise(piece).alias("text"))
+        return nothing
+    draw = lambda seed: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_003)) / 1_000_003.0
+    per_language = lambda value: F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, value(n))])[F.col("lang")]
+    rows = known.where(draw(0) < per_language(lambda n: min(1.0, sample / n)))
+    few, held = per_language(lambda n: n < 50), draw(1) < 0.1
 
     def learn(own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values("doc_id")
-        texts = [t.encode() for t in own["text"]]
-        held = texts[::10] if len(texts) >= 50 else texts
-        counted = smooth(count_grams([t for i, t in enumerate(texts) if i % 10 or len(texts) < 50]))
-        blob = [{k: v.tobytes() for k, v in g.items()} for g in counted]
-        return pd.DataFrame({"lang": own["lang"].iloc[:1], "model": [blob], "held": [held]})
+        own = own.sort_values(["n", "key"])
+        counted = [{k: g[k].to_numpy().view(np.uint64) for k in PARTS} | {"count": g["count"].to_numpy()}
+                   for g in (own[own["n"] == n] for n in range(1, ORDER + 1))]
+        order = [np.argsort(g["key"]) for g in counted]
+        model = smooth([{k: v[at] for k, v in g.items()} for g, at in zip(counted, order)])
+        return pd.DataFrame({"lang": own["lang"].iloc[:1], "model": [[{k: v.tobytes() for k, v in g.items()} for g in model]]})
 
     part = ", ".join(f"{k}: binary" for k in ("key", "log", "tail", "context", "contexts", "weights"))
-    found = sorted(rows.groupBy("lang").applyInPandas(learn, f"lang string, model array<struct<{part}>>, held array<binary>").collect(), key=lambda r: r["lang"])
-    found = [r for r in found if r["model"][0]["key"]]  # a language whose texts have no letter can't be learned
+    found = counted_grams(rows.where(few | ~held)).groupBy("lang").applyInPandas(learn, f"lang string, model array<struct<{part}>>").collect()
+    found = sorted(found, key=lambda r: r["lang"])  # a language whose texts have no letter isn't among them
+    if not found:
+        return nothing
     kinds = {"log": np.float64, "weights": np.float64}
-    models = [[{k: np.frombuffer(g[k], kinds.get(k, np.uint64)) for k in g.asDict()} for g in r["model"]] for r in found]
-    if not models:
-        return join_languages(["und"], [smooth(count_grams([]))])
-    m = join_languages([r["lang"] for r in found], models)
-    calibrate(m, {r["lang"]: [bytes(t) for t in r["held"]] for r in found})
+    m = join_languages([r["lang"] for r in found], [[{k: np.frombuffer(g[k], kinds.get(k, np.uint64)) for k in g.asDict()} for g in r["model"]] for r in found])
+    shared = docs.sparkSession.sparkContext.broadcast(m)
+
+    @F.arrow_udf("struct<entropy: double, size: long>")
+    def own_entropy(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        m, rows = shared.value, []
+        for lang, text in zip(langs.to_pylist(), texts.to_pylist()):
+            e, n = entropies(m, text.encode())
+            rows.append({"entropy": float(e[m.names.index(lang)]), "size": n} if n and lang in m.names else None)
+        return pa.array(rows, pa.struct([("entropy", pa.float64()), ("size", pa.int64())]))
+
+    limits: dict[str, list[tuple[float, int]]] = {}
+    for r in rows.where(few | held).select("lang", own_entropy("lang", "text").alias("own")).where("own is not null").collect():  # a bounded sample
+        limits.setdefault(r["lang"], []).append((r["own"]["entropy"], r["own"]["size"]))
+    calibrate(m, limits)
     return m
 
 
