@@ -26,7 +26,8 @@ DISCOUNT = 0.75
 ALPHABET = 2000  # the share of an unseen character is 1 / ALPHABET of what the single characters leave over
 PIECE = 1 << 15  # characters scored at once; each piece begins with the last ORDER - 1 of the one before
 SPACE = 32
-SLACK = 1.5  # times the highest excess seen among known texts
+STEADY = 1000  # beyond so many characters the entropy varies with what a text is about, no longer with its length
+SLACK = 2.0  # times the highest excess seen among known texts
 
 
 def letter_table() -> np.ndarray:
@@ -188,7 +189,7 @@ def calibrate(m: LanguageModels, found: dict[str, list[tuple[float, int]]]) -> N
             continue
         e, n = np.array(found[name]).T
         usual = np.average(e, weights=n)
-        off = (e - usual) * np.sqrt(n)
+        off = (e - usual) * np.sqrt(np.minimum(n, STEADY))
         spread = max(float(np.sqrt(np.mean(off**2))), 1e-6)
         m.limits[i] = (usual, spread, SLACK * max(4.0, off.max() / spread))
 
@@ -215,8 +216,8 @@ def counted_grams(rows: DataFrame) -> DataFrame:
 def fit_languages(docs: DataFrame, sample: int = 1200, folds: int = 5) -> LanguageModels:
     """Learn one model for each non-null ``lang`` from about ``sample`` of its documents, taken by hash; never from fold 0.
 
-    A tenth of them set the rejection limits instead; of a language with few documents, all serve both ends. Texts are
-    read whole.
+    A fifth of them, and as many further documents as there are, set the rejection limits instead; of a language with few
+    documents, all serve both ends. Texts are read whole.
     """
     known = docs.select("doc_id", "lang", "text").where(
         "lang is not null and text is not null and doc_id is not null").where(fold(F.col("doc_id"), folds) != 0)
@@ -226,8 +227,9 @@ def fit_languages(docs: DataFrame, sample: int = 1200, folds: int = 5) -> Langua
         return nothing
     draw = lambda seed: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_003)) / 1_000_003.0
     per_language = lambda value: F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, value(n))])[F.col("lang")]
-    rows = known.where(draw(0) < per_language(lambda n: min(1.0, sample / n)))
-    few, held = per_language(lambda n: n < 50), draw(1) < 0.1
+    share = per_language(lambda n: min(1.0, sample / n))
+    few, held = per_language(lambda n: n < 50), (draw(0) >= share) | (draw(1) < 0.2)
+    rows = known.where(draw(0) < 2 * share)
 
     def learn(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values(["n", "key"])
@@ -251,7 +253,8 @@ def fit_languages(docs: DataFrame, sample: int = 1200, folds: int = 5) -> Langua
         m, rows = shared.value, []
         for lang, text in zip(langs.to_pylist(), texts.to_pylist()):
             e, n = entropies(m, text.encode())
-            rows.append({"entropy": float(e[m.names.index(lang)]), "size": n} if n and lang in m.names else None)
+            best = int(np.argmin(e))  # texts with a wrong label would widen the limits
+            rows.append({"entropy": float(e[best]), "size": n} if n and m.names[best] == lang else None)
         return pa.array(rows, pa.struct([("entropy", pa.float64()), ("size", pa.int64())]))
 
     limits: dict[str, list[tuple[float, int]]] = {}
@@ -275,7 +278,7 @@ def identify(m: LanguageModels, texts: pa.Array) -> pa.Array:
         best = int(np.argmin(e))
         usual, spread, most = m.limits[best]
         share = 1 / np.exp(-(e - e[best]) * np.sqrt(n)).sum()
-        rows.append((m.names[best], float(share), float(e[best]), bool((e[best] - usual) * np.sqrt(n) <= most * spread)))
+        rows.append((m.names[best], float(share), float(e[best]), bool((e[best] - usual) * np.sqrt(min(n, STEADY)) <= most * spread)))
     return pa.StructArray.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows) if rows else [[]] * 4, RESULT)], fields=list(RESULT))
 
 
