@@ -317,6 +317,24 @@ def test_attention_sees_only_the_past_and_scores_each_id_once():
     assert np.allclose(a[:199], b[:199], rtol=1e-4) and len(a) == len(ids) - 1
 
 
+def test_attention_learns_from_every_id_of_the_training_texts():
+    for size in (0, 1, 2, 40, attention.WINDOW, attention.WINDOW + 1, 1000, 20_000):
+        x = np.arange(size)
+        windows = np.concatenate([scoring.training_windows(x, 3, n) for n in range(scoring.ROUNDS)])
+        assert set(windows[:, 1:].ravel().tolist()) >= set(range(1, size)) and len(windows) == -(-max(size - 1, 0) // attention.WINDOW)
+
+
+def test_attention_scores_texts_together_as_it_does_alone():
+    rng = np.random.default_rng(4)
+    class_of, log_share = attention.classes_of(rng.integers(1, 90, 400).astype(float))
+    m = attention.new_model(np.ones(400), class_of, log_share, rng.integers(0, 9, (attention.CLASSES, attention.CLASSES)))
+    texts = [rng.integers(0, 400, n) for n in (2, 3, 64, 65, 66, 113, 700)]
+    alone = np.concatenate([attention.probabilities(m, x) for x in texts])
+    assert np.allclose(attention.probabilities(m, np.concatenate(texts), np.array([len(x) for x in texts])), alone, rtol=1e-4)
+    before = texts[-1][:30]  # the chances of all ids after the same text add up to one
+    assert sum(attention.probabilities(m, np.append(before, i))[-1] for i in range(400)) == pytest.approx(1, abs=1e-3)
+
+
 def test_license_notices_follow_a_wording(spark):
     docs = [(1, "ka to\nLicensed under the Apache License, Version 2.0.\nmi"), (2, "Released under the MIT License."), (3, "Licensed under the Apache License, Version 1.1."), (4, None),
             (5, "This work is licensed under the GNU General Public License, version 3."), (6, "A licence to talk")]
