@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import mask_by_columns, signed
-from ..functions.payloads import flat_entries, flat_texts, payload_object, rejection_reason, text_number, variant_number, variant_text
+from ..functions.payloads import flat_entries, flat_texts, once, payload_object, rejection_reason, text_number, variant_number, variant_text
 from ..operators.dedup import first_delivery
 from ..operators.grid import tick_grid
 from ..session import job
@@ -45,9 +45,11 @@ def parse_payloads(spark: SparkSession, base: str) -> DataFrame:
     A message counts once (its first delivery); missing, malformed and
     non-object payloads give no rows; nested keys become ``parent.child``.
     """
-    usable = decoded_messages(read_table(spark, base, "raw_messages"))
-    fields = usable.select("msg_id", "device", "arrived_at", F.explode_outer(flat_texts(F.col("objectJSON"))).alias("e"))
-    return fields.select("msg_id", "device", "arrived_at", F.col("e.key").alias("field"), F.col("e.text").alias("value_text"),
+    raw = read_table(spark, base, "raw_messages").select("msg_id", "device", "seq", "arrived_at", "payload")
+    no_field = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("text"))  # the row of {}
+    entries = once(flat_texts(F.col("objectJSON")), lambda e: F.when(F.size(e) == 0, F.array(no_field)).otherwise(e))
+    fields = first_delivery(with_text(raw)).select("msg_id", "device", "arrived_at", F.explode_outer(entries).alias("e"))
+    return fields.where(F.col("e").isNotNull()).select("msg_id", "device", "arrived_at", F.col("e.key").alias("field"), F.col("e.text").alias("value_text"),
                          text_number(F.col("e.text")).alias("value"))
 
 

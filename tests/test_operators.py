@@ -1,6 +1,7 @@
 """Hand-computed cases for the building blocks. All rows are made up for the tests."""
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.columns import HOURLY_METRICS
 from sensorframe.functions.numbers import mask_range, signed
-from sensorframe.functions.payloads import flat_entries, payload_object, rejection_reason, variant_number, variant_text
+from sensorframe.functions.payloads import flat_entries, flat_texts, payload_object, rejection_reason, variant_number, variant_text
 from sensorframe.functions.times import local_to_utc_later
 from sensorframe.operators import profile
 from sensorframe.operators.dedup import first_delivery, keep_latest
@@ -236,3 +237,11 @@ def test_quartiles_are_exact_for_long_skewed_and_nameless_series(spark):
 def test_hourly_metrics_are_the_stored_columns(spark, sf):
     hw = spark.read.parquet(f"{sf}/hourly_weather.parquet")
     assert hw.columns == ["device", "timestamp", *HOURLY_METRICS]
+
+
+def test_a_payload_of_many_fields_is_parsed_once(spark):
+    wide = "{" + ", ".join(f'"f{i}": {i}.50' for i in range(20_000)) + "}"  # made up for the test
+    started = time.monotonic()
+    fields = spark.createDataFrame([(wide,)], "t string").select(F.inline(flat_texts(F.col("t"))))
+    assert fields.agg(F.count("*"), F.min("text"), F.max("text")).first() == (20_000, "0.50", "9999.50")
+    assert time.monotonic() - started < 30  # parsing it again for each field takes minutes
