@@ -1,7 +1,9 @@
 """Streaming jobs equal their batch counterparts for any split of the input, across restarts."""
 
+import datetime as dt
 import glob
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +61,19 @@ def test_quarantine_routes_each_row_once(spark, sf, landed, workdir):
     assert good + got.count() == read_table(spark, sf, "raw_messages").count()
 
 
+def test_wide_messages_pass_the_quarantine_in_one_parse(spark, tmp_path):
+    wide = "{" + ", ".join(f'"f{i}": {i}.50' for i in range(20_000)) + "}"  # made up for the test
+    at = dt.datetime(2024, 3, 1)
+    rows = [(i, "d", i, at, at, (text,)) for i, text in enumerate([wide, wide + "}", "[1]", None])]
+    landed, work = str(tmp_path / "landed"), str(tmp_path / "work")
+    spark.createDataFrame(rows, "msg_id long, device string, seq long, arrived_at timestamp, landed_at timestamp, payload struct<objectJSON: string>").write.parquet(landed)
+    started = time.monotonic()
+    got = smessages.stream_quarantine(spark, "", source=landed, work_dir=work)
+    assert {r.msg_id: r.reason for r in got.collect()} == {1: "malformed", 2: "not_object", 3: "no_payload"}
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(work, "good")).select("msg_id", F.size("fields")).collect()] == [(0, 20_000)]
+    assert time.monotonic() - started < 60  # parsing the message again for each field takes minutes
+
+
 def test_incremental_refresh_equals_batch(spark, sf, landed, workdir):
     got = smessages.incremental_refresh(spark, sf, source=landed, work_dir=workdir, max_files_per_trigger=1)
     raw, devices, rules = (read_table(spark, sf, t) for t in ("raw_messages", "devices", "metric_rules"))
