@@ -1,10 +1,10 @@
-"""Compressed files of token ids, coded by an adaptive range coder in independent, checksummed blocks.
+"""Compressed files of token ids, coded in checksummed blocks by mixed predictions of three orders.
 
-Three orders predict each id. Order 2 and order 1 name the id that last followed the two, or the one, before it; how far
-each has been right decides which row of counts gives the shares of "order 2 is right", "order 1 is right" and "neither".
-If neither is, order 0 codes the id's size class by its own counts and the rest in plain bits: ids of this kind of
-vocabulary are the smaller the more common they are. Every block starts with empty tables and has its own checksum, so
-it can be read alone; and so a task codes hundreds of blocks side by side, one numpy step for an id of each.
+Order 0 gives each id its share of the file. Order 1 and order 2 give shares by what followed the last id, or the last two,
+so far: each context keeps ``ROW`` ids, drawn evenly from all its sorted followers. The shares are mixed with weights that
+depend on how often both contexts were seen, and a range coder of the asymmetric kind (rANS) writes the id by the mixed share.
+Both sides learn again whenever a block has become eight times as long. A block's ids are dealt to lanes that are coded side
+by side, one numpy step for an id of each. Every block begins with empty contexts, so it can be read alone.
 """
 
 from __future__ import annotations
@@ -23,219 +23,217 @@ from pyspark.sql import functions as F
 from sensorframe.llm.files import create, read
 from sensorframe.llm.tokens import encoder
 
-MAGIC = b"IDS1"
-BLOCK = 1 << 13  # ids of a block
-FILE_IDS = 1024 * BLOCK  # a file ends with the document that reaches this
-SLOTS = 1 << 12
-SCALE = 12  # bits of the coder's shares
-CLASSES = 72  # size classes: four for each power of two
-U = np.uint64
-
-
-class Coder:
-    """Range coders of many blocks at once: ``low`` and ``range`` when writing, ``code`` and ``range`` when reading."""
-
-    def __init__(self, blocks: int, words: list[np.ndarray] | None = None) -> None:
-        self.range = np.full(blocks, (1 << 32) - 1, U)
-        self.at = np.zeros(blocks, np.int64)
-        if words is None:
-            self.low = np.zeros(blocks, U)
-            self.out = np.zeros((blocks, 1 << 10), np.uint16)
-        else:
-            self.out = np.zeros((blocks, max(map(len, words)) + 4), np.uint16)
-            for i, w in enumerate(words):
-                self.out[i, : len(w)] = w
-            self.code = self.out[:, 0].astype(U) << U(16) | self.out[:, 1]
-            self.at += 2
-
-    def shift(self, who: np.ndarray) -> None:
-        """Writes or reads 16 bits where the range has become small."""
-        who = who[self.range[who] < 1 << 16]
-        if not len(who):
-            return
-        if hasattr(self, "low"):
-            if self.at.max() + 4 > self.out.shape[1]:
-                self.out = np.concatenate([self.out, np.zeros_like(self.out)], axis=1)
-            self.out[who, self.at[who]] = self.low[who] >> U(16)
-            self.low[who] = (self.low[who] & U(0xFFFF)) << U(16)
-        else:
-            self.code[who] = self.code[who] << U(16) | self.out[who, self.at[who]]
-        self.range[who] <<= U(16)
-        self.at[who] += 1
-
-    def write(self, who: np.ndarray, start: np.ndarray, share: np.ndarray, bits: np.ndarray | int) -> None:
-        unit = self.range[who] >> np.asarray(bits, U)
-        low = self.low[who] + unit * start.astype(U)
-        over = who[low >> U(32) > 0]
-        back = self.at[over] - 1
-        while len(over):  # a carry goes into the words already written
-            self.out[over, back] += np.uint16(1)
-            more = self.out[over, back] == 0
-            over, back = over[more], back[more] - 1
-        self.low[who] = low & U(0xFFFFFFFF)
-        self.range[who] = unit * share.astype(U)
-        self.shift(who)
-
-    def peek(self, who: np.ndarray, bits: np.ndarray | int) -> np.ndarray:
-        bits = np.asarray(bits, U)
-        self.unit = self.range[who] >> bits
-        return np.minimum(self.code[who] // self.unit, (U(1) << bits) - U(1)).astype(np.int64)
-
-    def take(self, who: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
-        self.code[who] -= self.unit * start.astype(U)
-        self.range[who] = self.unit * share.astype(U)
-        self.shift(who)
-
-    def finish(self) -> list[np.ndarray]:
-        who = np.arange(len(self.at))
-        for _ in range(2):
-            self.range[:] = 1
-            self.shift(who)
-        return [self.out[i, :n] for i, n in enumerate(self.at)]
-
-
-def size_class(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class, plain bits and their number for each id."""
-    v = ids + 4
-    power = np.frexp(v.astype(np.float64))[1] - 3
-    return (power * 4 + (v >> power) - 4).astype(np.int64), v & ((1 << power) - 1), power
-
-
-class Predictor:
-    """The tables of many blocks at once."""
-
-    def __init__(self, blocks: int) -> None:
-        self.row = np.arange(blocks)
-        self.two, self.one = (np.zeros(blocks * SLOTS, np.int64) for _ in range(2))  # id * 8 + how often right of late
-        self.right = np.tile(np.array([2, 2, 4], np.int32), (blocks * 64, 1))  # counts of: order 2, order 1, neither
-        self.classes = np.ones((blocks, CLASSES), np.int32)
-        self.last = self.before = np.zeros(blocks, np.int64)
-
-    def refresh(self) -> None:
-        """Brings the counts to the coder's scale: shares of orders 2 and 1 for each state, edges of the size classes."""
-        self.odds = (1 + self.right[:, :2] * ((1 << SCALE) - 3) // self.right.sum(axis=1, keepdims=True)).astype(np.int64)
-        sums = np.cumsum(self.classes, axis=1)
-        sums = sums * ((1 << SCALE) - CLASSES) // sums[:, -1:] + np.arange(1, CLASSES + 1)
-        self.edges = np.concatenate([np.zeros((len(sums), 1), np.int64), sums], axis=1).ravel()
-
-    def predict(self, step: int) -> None:
-        """Sets the ids that order 2 and order 1 expect, and the shares of the three outcomes."""
-        if step & (step - 1) == 0 or step % 256 == 0:  # soon at first, then now and then
-            self.refresh()
-        self.at2 = self.row * SLOTS + ((self.last * 40503 + self.before * 30011 + (self.last >> 7)) & (SLOTS - 1))
-        self.at1 = self.row * SLOTS + (self.last & (SLOTS - 1))
-        self.old2, self.old1 = self.two[self.at2], self.one[self.at1]
-        self.guess2, self.guess1 = self.old2 >> 3, self.old1 >> 3
-        self.state = self.row * 64 + (self.old2 & 7) * 8 + (self.old1 & 7)
-        odds = np.take(self.odds, self.state, axis=0)
-        self.share2, self.share1 = odds[:, 0], odds[:, 1]
-
-    def shares(self, who: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and share of size classes."""
-        at = who * (CLASSES + 1) + kind
-        start = self.edges[at]
-        return start, self.edges[at + 1] - start
-
-    def class_at(self, who: np.ndarray, value: np.ndarray) -> np.ndarray:
-        """The size class whose share holds each value."""
-        base = who * (CLASSES + 1)
-        at = base.copy()
-        for jump in (64, 32, 16, 8, 4, 2, 1):
-            there = at + jump
-            if jump == 64:
-                at += jump * (self.edges[there] <= value)
-            else:
-                at += jump * (self.edges[np.minimum(there, base + CLASSES)] <= value)
-        return at - base
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray, missed: np.ndarray, kind: np.ndarray, step: int) -> None:
-        self.right[self.state, outcome] += 4
-        if step % 1024 == 1023:
-            self.right = (self.right + 1) >> 1
-        fresh = ids << 3
-        for table, at, old, guess in ((self.two, self.at2, self.old2, self.guess2), (self.one, self.at1, self.old1, self.guess1)):
-            sure = old & 7
-            table[at] = np.where(guess == ids, old + (sure < 7), np.where(sure > 1, old - ((sure + 1) >> 1), fresh))
-        self.classes[missed, kind] += 1
-        self.before, self.last = self.last, ids
-
-
-def encode_blocks(blocks: list[np.ndarray]) -> list[np.ndarray]:
-    """16-bit words of each block of ids; longer blocks must come first."""
-    sizes = np.array([len(b) for b in blocks])
-    ids = np.zeros((sizes.max(), len(blocks)), np.int64)
-    for i, b in enumerate(blocks):
-        ids[: len(b), i] = b
-    model, coder = Predictor(len(blocks)), Coder(len(blocks))
-    every = np.arange(len(blocks))
-    for step, x in enumerate(ids):
-        model.predict(step)
-        outcome = np.where(x == model.guess2, 0, np.where(x == model.guess1, 1, 2))
-        start = np.choose(outcome, [0, model.share2, model.share2 + model.share1])
-        share = np.choose(outcome, [model.share2, model.share1, (1 << SCALE) - model.share2 - model.share1])
-        live = every if sizes[-1] > step else every[: np.searchsorted(-sizes, -step)]
-        coder.write(live, start[live], share[live], SCALE)
-        missed = np.flatnonzero(outcome == 2)
-        kind, rest, bits = size_class(x[missed])
-        coded = missed < len(live)
-        who = missed[coded]
-        coder.write(who, *model.shares(who, kind[coded]), SCALE)
-        coder.write(who, rest[coded], np.ones(len(who), np.int64), bits[coded])
-        model.learn(x, outcome, missed, kind, step)
-    return coder.finish()
-
-
-def decode_blocks(words: list[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
-    """The ids of blocks from their words and lengths, longer blocks first."""
-    model, coder = Predictor(len(words)), Coder(len(words), words)
-    ids = np.zeros((int(sizes.max()), len(words)), np.int64)
-    every = np.arange(len(words))
-    for step in range(len(ids)):
-        model.predict(step)
-        live = every if sizes[-1] > step else every[: np.searchsorted(-sizes, -step)]
-        value = coder.peek(live, SCALE)
-        share2, share1 = model.share2[live], model.share1[live]
-        outcome = (value >= share2).astype(np.int64) + (value >= share2 + share1)
-        coder.take(live, np.choose(outcome, [0, share2, share2 + share1]), np.choose(outcome, [share2, share1, (1 << SCALE) - share2 - share1]))
-        x = np.zeros(len(words), np.int64)
-        x[live] = np.choose(outcome, [model.guess2[live], model.guess1[live], 0])
-        who = live[outcome == 2]
-        kind = model.class_at(who, coder.peek(who, SCALE))
-        coder.take(who, *model.shares(who, kind))
-        bits = kind >> 2
-        rest = coder.peek(who, bits)
-        coder.take(who, rest, np.ones(len(who), np.int64))
-        x[who] = (((kind & 3) + 4) << bits) + rest - 4
-        ids[step] = x
-        # Blocks that have ended go on with id 0, as they do when written.
-        full = np.where(x == model.guess2, 0, np.where(x == model.guess1, 1, 2))
-        missed = np.flatnonzero(full == 2)
-        model.learn(x, full, missed, size_class(x[missed])[0], step)
-    return [ids[:n, i] for i, n in enumerate(sizes)]
+MAGIC = b"IDS2"
+LANES, STEPS = 1 << 12, 1 << 10
+BLOCK = LANES * STEPS  # ids of a block
+FILE_IDS = 2 * BLOCK  # a file ends with the document that reaches this
+LEARN = (16, 128)  # steps after which the contexts are learned again
+KINDS = 1 << 16  # ids that are told apart; the last stands for all rarer ones, which are kept beside the blocks
+ROW = 8
+BITS, ROW_BITS, UNITS = 18, 3, 64  # order 0 divides 2 ** BITS slots; the mixture has UNITS times as many
+TOTAL_BITS = 24
+SLOT_BITS = np.array([ROW_BITS, ROW_BITS, BITS])
+SURE = 8  # levels of how often a context was seen
+
+
+class Contexts:
+    """What followed each context, a number below 2 ** 16."""
+
+    def __init__(self, size: int, context: np.ndarray, after: np.ndarray) -> None:
+        runs = np.sort(context.astype(np.uint32) << np.uint32(16) | after)
+        seen = np.bincount(runs >> np.uint32(16), minlength=size)
+        at = (np.cumsum(seen) - seen)[:, None] + (seen[:, None] * np.arange(1, 2 * ROW, 2) >> (ROW_BITS + 1))
+        self.rows = runs.astype(np.uint16)[np.minimum(at, len(runs) - 1)]
+        self.packed = self.rows.view(np.complex128).ravel()  # a row is read at once
+        self.sure = np.minimum(np.frexp(seen)[1], SURE - 1).astype(np.uint8)
+
+
+def pair_of(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    return (one * 40503 + two * 30011 ^ one >> 3) & 0xFFFF
+
+
+def how_many(found: np.ndarray) -> np.ndarray:
+    """Of the ROW truth values of each lane."""
+    return np.bitwise_count(found.view(np.uint64)).ravel().astype(np.int64)
+
+
+class Mixture:
+    """Shares of ids after what the lanes of a block hold so far, as slots: first those of order 2, then of 1, then of 0."""
+
+    def __init__(self, share: np.ndarray, x: np.ndarray, steps: int) -> None:
+        lanes = x.shape[1]
+        known = x[2 : steps + 2].astype(np.uint16) if steps else np.zeros((1, lanes), np.uint16)
+        context = np.concatenate([np.zeros((2, lanes), np.uint16), known]).astype(np.int64)
+        one, two = context[1:-1].ravel(), context[:-2].ravel()
+        self.orders = [Contexts(1 << 16, pair_of(one, two), known.ravel()), Contexts(len(share), one, known.ravel())]
+        self.ids = np.concatenate([*(o.rows.ravel() for o in self.orders), np.repeat(np.arange(len(share), dtype=np.uint16), share)])
+        self.share, self.start, self.lane = share, np.cumsum(share) - share, np.arange(lanes)
+        self.weigh(np.zeros((SURE * SURE, 3), np.int64))
+        # For each order and lane: where its slots begin, how many of its entries are the id, the first of these, and the id's slots before them.
+        self.begin, self.count, self.first, self.before = (np.zeros((3, lanes), np.int64) for _ in range(4))
+
+    def weigh(self, weights: np.ndarray) -> None:
+        """Sets where the slots of order 2 and of order 1 end in each state."""
+        self.edges = weights[:, 0] << BITS, weights[:, 0] + weights[:, 1] << BITS
+
+    def look(self, one: np.ndarray, two: np.ndarray) -> None:
+        """Turns to the ids that come after ``two`` and ``one``."""
+        self.at = pair_of(one, two), one
+        self.rows = [o.packed.take(a).view(np.uint16).reshape(-1, ROW) for o, a in zip(self.orders, self.at)]
+        self.state = self.orders[0].sure.take(self.at[0]) * SURE + self.orders[1].sure.take(one)
+        self.begin[1], self.begin[2] = self.edges[0].take(self.state), self.edges[1].take(self.state)
+
+    def find(self, x: np.ndarray) -> np.ndarray:
+        """How many slots each lane's id has; sets where they are."""
+        wide = np.repeat(x.astype(np.uint16), ROW).reshape(-1, ROW)
+        for i, row in enumerate(self.rows):
+            self.count[i], self.first[i] = how_many(row == wide), how_many(row < wide)
+        self.count[2], self.first[2] = self.share.take(x), self.start.take(x)
+        self.before[1] = self.count[0] * (self.begin[1] >> ROW_BITS)
+        self.before[2] = self.before[1] + self.count[1] * (self.begin[2] - self.begin[1] >> ROW_BITS)
+        return self.before[2] + self.count[2] * (UNITS - (self.begin[2] >> BITS))
+
+    def slot_of(self, place: np.ndarray) -> np.ndarray:
+        """The slot at a place among those of the ids last found."""
+        order = (place >= self.before[1]).astype(np.int64) + (place >= self.before[2])
+        at, bits = order * len(place) + self.lane, SLOT_BITS.take(order)
+        place = place - self.before.take(at)
+        count = self.count.take(at)
+        turn = divide(place, count)
+        return self.begin.take(at) + (turn << bits) + self.first.take(at) + place - turn * count
+
+    def id_at(self, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The id that a slot belongs to, how many it has, and the slot's place among them."""
+        order = (slot >= self.begin[1]).astype(np.int64) + (slot >= self.begin[2])
+        at, bits = order * len(slot) + self.lane, SLOT_BITS.take(order)
+        slot = slot - self.begin.take(at)
+        entry = slot & (1 << bits) - 1
+        tables = np.concatenate([self.at[0] * ROW, self.at[1] * ROW + (ROW << 16), np.full(len(slot), len(self.ids) - (1 << BITS))])
+        x = self.ids.take(tables.take(at) + entry).astype(np.int64)
+        size = self.find(x)
+        return x, size, self.before.take(at) + (slot >> bits) * self.count.take(at) + entry - self.first.take(at)
+
+
+def divide(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a.view(np.uint64) // b.view(np.uint64)).view(np.int64)
+
+
+def stages(steps: int) -> list[tuple[int, int]]:
+    edges = [0, *(n for n in LEARN if n < steps), steps]
+    return list(zip(edges, edges[1:]))
+
+
+def fit_weights(model: Mixture, x: np.ndarray, begin: int) -> np.ndarray:
+    """Weights of orders 2, 1 and 0 for each state, by expectation maximisation over some steps from ``begin`` on.
+
+    Any weights give the ids back; these only make files small.
+    """
+    weights, state, chance = np.zeros((SURE * SURE, 3), np.int64), [], []
+    for step in range(begin, len(x) - 2, 61):
+        model.look(x[step + 1], x[step])
+        model.find(x[step + 2])
+        state.append(model.state), chance.append(model.count / np.array([[ROW], [ROW], [1 << BITS]]))
+    state, chance, mix = np.concatenate(state), np.concatenate(chance, axis=1), np.full((3, SURE * SURE), 1 / 3)
+    for _ in range(8):
+        part = mix[:, state] * chance
+        part /= part.sum(axis=0)
+        mix = np.stack([np.bincount(state, p, SURE * SURE) for p in part]) + np.array([[0], [0], [0.1]])
+        mix /= mix.sum(axis=0)
+    weights[:, :2] = (mix[:2] * (UNITS - 1)).T
+    weights[:, 2] = UNITS - weights[:, 0] - weights[:, 1]
+    return weights
+
+
+def encode_block(ids: np.ndarray, share: np.ndarray) -> bytes:
+    """Weights, the lanes' last states and 32-bit words of up to BLOCK ids, each below ``len(share)``."""
+    lanes = -(-len(ids) // STEPS)
+    steps = -(-len(ids) // lanes)
+    x = np.zeros((steps + 2, lanes), np.int64)  # two steps of id 0 come first
+    x[2:] = np.resize(np.append(ids, np.zeros(lanes * steps - len(ids), ids.dtype)), (lanes, steps)).T
+    coder, words, weights = np.full(lanes, 1 << 31), [], None
+    for begin, end in reversed(stages(steps)):  # such a coder writes from the end
+        model = Mixture(share, x, begin)
+        if weights is None:
+            weights = fit_weights(model, x, begin)
+        model.weigh(weights)
+        for step in range(end - 1, begin - 1, -1):
+            model.look(x[step + 1], x[step])
+            size = model.find(x[step + 2])
+            full = np.flatnonzero(coder >> 63 - TOTAL_BITS >= size)
+            words.append(coder[full].astype("<u4"))
+            coder[full] >>= 32
+            turn = divide(coder, size)
+            coder = (turn << TOTAL_BITS) + model.slot_of(coder - turn * size)
+    return weights.astype(np.uint8).tobytes() + coder.astype("<i8").tobytes() + b"".join(w.tobytes() for w in reversed(words))
+
+
+def decode_block(data: bytes, n: int, share: np.ndarray) -> np.ndarray:
+    """The ``n`` ids of a block."""
+    lanes = -(-n // STEPS)
+    steps, edge = -(-n // lanes), 3 * SURE * SURE
+    weights = np.frombuffer(data, np.uint8, edge).reshape(-1, 3).astype(np.int64)
+    coder, words, done = np.frombuffer(data, "<i8", lanes, edge).astype(np.int64), np.frombuffer(data, "<u4", offset=edge + 8 * lanes), 0
+    x = np.zeros((steps + 2, lanes), np.int64)
+    for begin, end in stages(steps):
+        model = Mixture(share, x, begin)
+        model.weigh(weights)
+        for step in range(begin, end):
+            model.look(x[step + 1], x[step])
+            x[step + 2], size, place = model.id_at(coder & (1 << TOTAL_BITS) - 1)
+            coder = (coder >> TOTAL_BITS) * size + place
+            low = np.flatnonzero(coder < 1 << 31)
+            if done + len(low) > len(words):
+                raise ValueError("a block is cut short")
+            coder[low] = coder[low] << 32 | words[done : done + len(low)]
+            done += len(low)
+    return x[2:].T.ravel()[:n]
+
+
+def shares_of(counts: np.ndarray) -> np.ndarray:
+    """2 ** BITS slots dealt to ids by their counts, at least one to each."""
+    share = 1 + counts * ((1 << BITS) - len(counts)) // counts.sum()
+    share[0] += (1 << BITS) - share.sum()
+    return share
 
 
 def pack_file(docs: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
-    """A file: counts, the documents' ids and lengths, then each block's size, words and checksum, then the words."""
+    """A file: sizes; the documents' ids and lengths; distinct ids, common ones first, and their slots; rare ids; each block's
+    ids, bytes and checksum; then the blocks."""
+    counts = np.bincount(ids)
+    kinds = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    number = np.zeros(len(counts), np.int64)
+    number[kinds] = np.minimum(np.arange(len(kinds)), KINDS - 1)
+    counts = np.bincount(number[kinds], counts[kinds]).astype(np.int64)
+    share, rare = shares_of(counts), ids[number[ids] == KINDS - 1] if len(kinds) >= KINDS else ids[:0]
     blocks = [ids[i : i + BLOCK] for i in range(0, len(ids), BLOCK)]
-    words = encode_blocks(blocks)
-    table = np.array([(len(b), len(w), crc32(b.astype("<u4").tobytes())) for b, w in zip(blocks, words)], "<u4")
-    parts = [docs.astype("<i8").tobytes(), lengths.astype("<i8").tobytes(), table.tobytes(), *(w.astype("<u2").tobytes() for w in words)]
-    return MAGIC + struct.pack("<QQ", len(docs), len(blocks)) + b"".join(parts)
+    coded = [encode_block(number[b], share) for b in blocks]
+    table = np.array([(len(b), len(c), crc32(b.astype("<u4").tobytes())) for b, c in zip(blocks, coded)], "<u4")
+    parts = [docs.astype("<i8"), lengths.astype("<i8"), kinds[:KINDS].astype("<u4"), share.astype("<u4"), rare.astype("<u4"), table]
+    return MAGIC + struct.pack("<4Q", len(docs), len(share), len(rare), len(blocks)) + b"".join([*(p.tobytes() for p in parts), *coded])
 
 
 def unpack_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document ids, lengths and all token ids (unsigned 32-bit) of a file; a damaged block is an error."""
     if data[:4] != MAGIC:
         raise ValueError("not a token file")
-    n, blocks = struct.unpack_from("<QQ", data, 4)
-    docs, lengths = (np.frombuffer(data, "<i8", n, 20 + 8 * n * k) for k in range(2))
-    table = np.frombuffer(data, "<u4", 3 * blocks, 20 + 16 * n).reshape(-1, 3).astype(np.int64)
-    every = np.frombuffer(data, "<u2", offset=20 + 16 * n + 12 * blocks)
-    found = decode_blocks(np.split(every, np.cumsum(table[:, 1])[:-1]), table[:, 0])
-    found = [x.astype("<u4") for x in found]
-    for i, x in enumerate(found):
-        if crc32(x.tobytes()) != table[i, 2]:
+    n, kinds, rare, blocks = struct.unpack_from("<4Q", data, 4)
+    at, parts = 36, []
+    for kind, size in (("<i8", n), ("<i8", n), ("<u4", kinds), ("<u4", kinds), ("<u4", rare), ("<u4", 3 * blocks)):
+        parts.append(np.frombuffer(data, kind, size, at))
+        at += parts[-1].nbytes
+    docs, lengths, ids, share, rest, table = parts
+    share, found, used = share.astype(np.int64), [], 0
+    for i, (size, length, check) in enumerate(table.reshape(-1, 3).tolist()):
+        number = decode_block(data[at : at + length], size, share)
+        own = ids[number]
+        if rare:
+            other = np.flatnonzero(number == KINDS - 1)
+            own[other] = rest[used : used + len(other)]
+            used += len(other)
+        if crc32(own.tobytes()) != check:
             raise ValueError(f"block {i} is damaged")
+        found.append(own)
+        at += length
     return docs, lengths, np.concatenate(found)
 
 

@@ -146,6 +146,27 @@ def test_token_files_read_back_exactly(spark, odd_docs, no_docs, workdir):
     assert [r.doc_id for r in rows] == [1, 2, 3, 4, 4, 5, 6, 7] and rows[0].n_tokens == 1
     assert all(b.start == a.start + a.n_tokens for a, b in zip(rows, rows[1:]))
     assert token_files.read_tokens(token_files.write_tokens(no_docs, vocabulary(), f"{workdir}/b")).count() == 0
+    whole = Tokenizer.from_file(vocabulary())
+    texts = {r.doc_id: r.text or "" for r in odd_docs.where("doc_id is not null").collect()}
+    for r in rows:
+        ids = np.array([*whole.encode(texts[r.doc_id], add_special_tokens=False).ids, 0], "<u4")
+        assert (r.n_tokens, r.ids_crc32) == (len(ids), crc32(ids.tobytes()))
+
+
+def test_token_files_mix_what_single_ids_and_runs_tell():
+    rng = np.random.default_rng(8)
+    share = rng.permutation(1 / np.arange(1, 3001))
+    share /= share.sum()
+    alone = rng.choice(3000, 200_000, p=share).astype("<u4")  # nothing but their shares tells these ids
+    runs = np.cumsum(rng.choice([1, 7], 200_000, p=[0.9, 0.1])).astype("<u4") % 3000  # each id has two followers, one of them likely
+    for ids, bits in ((alone, 1.5 - (share * np.log2(share)).sum()), (runs, 3.5)):
+        data = token_files.pack_file(np.array([7]), np.array([len(ids)]), ids)
+        assert (token_files.unpack_file(data)[2] == ids).all() and len(data) * 8 / len(ids) < bits
+
+
+def test_token_files_keep_more_ids_than_they_tell_apart():
+    ids = np.random.default_rng(9).permutation(np.append(np.arange(70_000), np.zeros(9000, int))).astype("<u4")
+    assert (token_files.unpack_file(token_files.pack_file(np.array([7]), np.array([len(ids)]), ids))[2] == ids).all()
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark, odd_docs, no_docs):
