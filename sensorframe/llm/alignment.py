@@ -4,6 +4,9 @@ Each tokenizer gives a matrix of tokens by bytes. The product of one with the ot
 tokens overlap: the links. Where tokens of both end at the same byte, a group ends; the product of the matrices of tokens
 by groups links all that share a group. Both tokenizers break before a space that follows other text, so a text is
 aligned word by word, and each distinct word once.
+
+Texts are aligned once. What a run of them holds is kept until the whole corpus is counted: its distinct pairs of ids, the
+pairs that each of its distinct words links, and the words of each text.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from sensorframe.llm.common import runs, unique_name, utf8
 from sensorframe.llm.hashes import find
+from sensorframe.llm.id_runs import restore, squeeze
 from sensorframe.llm.tokens import encoder
 
 #: Pairs of ids whose counts are sent to every task (16 bytes each); more are joined by a shuffle.
@@ -29,7 +33,14 @@ TOGETHER = 1 << 20  # bytes of text aligned at a time
 #: Text before a space may not end in white space if the space is to start a word.
 APART, UNCLEAR = re.compile(r"(?<=\S) "), re.compile(r"\s \s")
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_shared")
-KIND = "doc_id long, " + "".join(f"{c} long, " for c in COUNTS)
+KIND = "doc_id long, " + "".join(f"{c} long, " for c in COUNTS) + "n_best long, count_sum long, groups_sha256 string"
+KEPT = "doc_id array<long>, " + "".join(f"{c} array<long>, " for c in COUNTS) + "groups_sha256 array<string>, n_words array<long>, pairs binary, times binary, links binary, n_links_each binary, words binary"
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers, ascending; quick where they nearly ascend already."""
+    numbers = np.sort(numbers, kind="stable")
+    return numbers[np.diff(numbers, prepend=numbers[:1] - 1) != 0]
 
 
 class Incidence:
@@ -51,7 +62,7 @@ class Incidence:
         first = other.starts[self.columns]
         reach = other.starts[self.columns + 1] - first
         place = np.arange(reach.sum()) + np.repeat(first - (np.cumsum(reach) - reach), reach)
-        entries = np.unique(np.repeat(self.rows(), reach) * other.width + other.columns[place])
+        entries = distinct(np.repeat(self.rows(), reach) * other.width + other.columns[place])
         return entries // max(other.width, 1), entries % max(other.width, 1)
 
 
@@ -140,7 +151,7 @@ class Aligner:
             n_a, n_b = n_a * sound, n_b * sound
         of_a = np.repeat(np.arange(len(words)), n_a)
         long_a, long_b = self.left_bytes[a], self.right_bytes[b]
-        ends = np.intersect1d(np.cumsum(long_a), np.cumsum(long_b))
+        ends = np.intersect1d(distinct(np.cumsum(long_a)), distinct(np.cumsum(long_b)), assume_unique=True)
         groups_a, groups_b = by_group(long_a, ends), by_group(long_b, ends)
         row, column = by_byte(long_a).times(by_byte(long_b).transposed())
         shared, _ = groups_a.times(groups_b.transposed())
@@ -186,27 +197,64 @@ def pair_sums(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pairs[first], np.add.reduceat(times[order], first) if len(first) else times[:0]
 
 
-def count_pairs(docs: DataFrame, left: str, right: str) -> DataFrame:
-    """pair (left id in the upper half, right id in the lower), how many links of all texts hold it, and whether no pair of the right id has more."""
+def align_runs(docs: DataFrame, left: str, right: str) -> DataFrame:
+    """A row for each run of texts, with the columns of ``KEPT``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for _, places, words in aligned(batch, left, right):
-                seen = np.bincount(np.concatenate(places), minlength=len(words.sound))
+            for first, places, words in aligned(batch, left, right):
+                every = np.concatenate(places)
+                seen = np.bincount(every, minlength=len(words.sound))
                 here = np.flatnonzero(seen)
                 reach = words.starts[here + 1] - words.starts[here]
                 at = np.arange(reach.sum()) + np.repeat(words.starts[here] - (np.cumsum(reach) - reach), reach)
-                found.append(pair_sums(words.pairs[at], np.repeat(seen[here], reach)))
+                pairs, links = np.unique(words.pairs[at], return_inverse=True)
+                times = np.bincount(links, np.repeat(seen[here], reach), len(pairs))
+                counts = np.array([words.counts[p].sum(0) for p in places])
+                digests = [hashlib.sha256(b"".join([words.groups[i] for i in p.tolist()])[:-1]).hexdigest() if len(p) else "" for p in places]
+                texts = {"doc_id": batch.column("doc_id")[first : first + len(places)]} | {c: pa.array(counts[:, i]) for i, c in enumerate(COUNTS)}
+                texts |= {"groups_sha256": pa.array(digests), "n_words": pa.array([len(p) for p in places], pa.int64())}
+                kept = {"pairs": np.diff(pairs, prepend=0), "times": times.astype("<i8"), "links": links.astype("<u4"), "n_links_each": reach.astype("<u4"),
+                        "words": (np.cumsum(seen > 0) - 1)[every].astype("<u4")}
+                yield pa.RecordBatch.from_pydict({c: pa.ListArray.from_arrays([0, len(places)], x) for c, x in texts.items()} | {c: pa.array([squeeze(x)], pa.binary()) for c, x in kept.items()})
+
+    return docs.mapInArrow(align, KEPT)
+
+
+def pairs_of(row: pa.RecordBatch) -> np.ndarray:
+    return np.cumsum(restore(row["pairs"][0].as_py(), "<i8"))
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """pair (left id in the upper half, right id in the lower), how many links of all texts hold it, and whether no pair of the right id has more."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(pairs_of(row), restore(row["times"][0].as_py(), "<i8")) for row in single_rows(batch)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in pair_sums(*map(np.concatenate, zip(*found)))], ["pair", "links"])
 
-    counts = docs.select("text").mapInArrow(count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links")).checkpoint()
+    counts = texts.select("pairs", "times").mapInArrow(count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links")).checkpoint()
     most = counts.groupBy(F.col("pair").bitwiseAND(0xFFFFFFFF).alias("right_id")).agg(F.max("links").alias("most"))
     return (counts.join(most, F.col("pair").bitwiseAND(0xFFFFFFFF) == F.col("right_id"))
             .select("pair", "links", (F.col("links") == F.col("most")).alias("best")))
 
 
+def single_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, 1) for i in range(batch.num_rows))
+
+
+def described(row: pa.RecordBatch, links: np.ndarray, best: np.ndarray) -> pa.RecordBatch:
+    """The rows of a run's texts, given how many links of the corpus hold each of its pairs and which are their right ids' most frequent."""
+    link, reach, words = (restore(row[c][0].as_py(), "<u4").astype(np.int64) for c in ("links", "n_links_each", "words"))
+    texts = {c: row[c].flatten() for c in ("doc_id", *COUNTS, "groups_sha256", "n_words")}
+    ends = np.cumsum(texts.pop("n_words").to_numpy())
+    for name, values in (("n_best", best), ("count_sum", links)):
+        each = np.add.reduceat(values[link].astype(np.int64), np.cumsum(reach) - reach) if len(reach) else reach
+        texts[name] = pa.array(np.diff(np.concatenate([[0], np.cumsum(each[words])])[ends], prepend=0))
+    return pa.RecordBatch.from_pydict({c: texts[c] for c in ("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")})
+
+
 def align_tokens(docs: DataFrame, left: str, right: str, most_pairs: int = PAIRS) -> DataFrame:
     """How the tokens of two vocabularies line up in every row of ``docs``, whatever else it holds.
 
@@ -218,52 +266,39 @@ def align_tokens(docs: DataFrame, left: str, right: str, most_pairs: int = PAIRS
     texts, and those that a vocabulary can't give back byte for byte, have no tokens: zeros and an empty string.
     Repeated rows and rows with a null doc_id count and stay.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pairs = count_pairs(docs, left, right).checkpoint()
+    texts = align_runs(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), left, right).checkpoint()
+    pairs = count_pairs(texts).checkpoint()
     if pairs.count() > most_pairs:
-        return join_counts(docs, pairs, left, right)
+        return join_counts(texts, pairs)
     table = pairs.toArrow().sort_by("pair")
     sent = docs.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("pair", "links", "best")))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, links, best = sent.value
         for batch in batches:
-            for first, places, words in aligned(batch, left, right):
-                here = np.unique(np.concatenate(places))
-                sums = np.zeros((len(words.sound), 2), np.int64)
-                reach = words.starts[here + 1] - words.starts[here]
-                if len(here):
-                    at = np.arange(reach.sum()) + np.repeat(words.starts[here] - (np.cumsum(reach) - reach), reach)
-                    place, _ = find(known, words.pairs[at])
-                    sums[here] = np.add.reduceat(np.stack([best[place], links[place]], 1).astype(np.int64), np.cumsum(reach) - reach)
-                yield described(batch.column("doc_id")[first : first + len(places)], places, words, np.array([sums[p].sum(0) for p in places]))
+            for row in single_rows(batch):
+                place, _ = find(known, pairs_of(row))
+                yield described(row, links[place], best[place])
 
-    return docs.mapInArrow(describe, KIND + "n_best long, count_sum long, groups_sha256 string")
+    return texts.mapInArrow(describe, KIND)
 
 
-def described(ids: pa.Array, places: list[np.ndarray], words: Aligner, more: np.ndarray | None = None) -> pa.RecordBatch:
-    counts = np.array([words.counts[p].sum(0) for p in places])
-    digests = [hashlib.sha256(b"".join([words.groups[i] for i in p.tolist()])[:-1]).hexdigest() if len(p) else "" for p in places]
-    more = {} if more is None else {"n_best": pa.array(more[:, 0]), "count_sum": pa.array(more[:, 1])}
-    return pa.RecordBatch.from_pydict({"doc_id": ids} | {c: pa.array(counts[:, i]) for i, c in enumerate(COUNTS)} | more | {"groups_sha256": pa.array(digests)})
+def join_counts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """As ``align_tokens`` returns, with the corpus counts joined to the distinct pairs of each run of texts by a shuffle."""
 
-
-def join_counts(docs: DataFrame, pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """As ``align_tokens`` returns, with the corpus counts joined to the distinct pairs of each text by a shuffle."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in single_rows(batch):
+                held = pairs_of(row)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), row["run"][0].as_py())), pa.array(held)], ["run", "pair"])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, places, words in aligned(batch, left, right):
-                found = []
-                for p in places:
-                    links = np.concatenate([words.pairs[:0], *[words.pairs[words.starts[i] : words.starts[i + 1]] for i in p.tolist()]])
-                    found.append(list(zip(*(x.tolist() for x in pair_sums(links, np.ones(len(links), np.int64))))))
-                rows = described(batch.column("doc_id")[first : first + len(places)], places, words)
-                held = pa.array([[{"pair": a, "times": b} for a, b in f] for f in found], pa.list_(pa.struct([("pair", pa.int64()), ("times", pa.int64())])))
-                yield rows.append_column("held", held)
-
-    row = unique_name("row")
-    rows = docs.mapInArrow(describe, KIND + "groups_sha256 string, held array<struct<pair: long, times: long>>").withColumn(row, F.monotonically_increasing_id()).checkpoint()
-    sums = (rows.select(row, F.inline("held")).join(pairs, "pair").groupBy(row)
-            .agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("links")).alias("count_sum")))
-    return (rows.join(sums, row, "left").select("doc_id", *COUNTS, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")], "groups_sha256"))
+            for row in single_rows(batch):
+                known = row["known"].flatten()  # in the order of the run's pairs
+                yield described(row, *(known.field(c).to_numpy(zero_copy_only=False) for c in ("links", "best")))
+
+    texts = texts.withColumn("run", F.monotonically_increasing_id()).checkpoint()
+    known = (texts.select("run", "pairs").mapInArrow(spread, "run long, pair long").join(pairs, "pair")
+             .groupBy("run").agg(F.sort_array(F.collect_list(F.struct("pair", "links", "best"))).alias("known")))
+    return texts.join(known, "run", "left").mapInArrow(describe, KIND)

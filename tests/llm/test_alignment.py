@@ -70,6 +70,19 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert align_tokens(docs.where("doc_id = 5"), vocabulary(name=LEFT), vocabulary(name=RIGHT)).collect() == []
 
 
+def test_each_text_is_read_and_aligned_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.range(30).selectExpr("id AS doc_id", "concat('text ', id) AS text").mapInArrow(passed, "doc_id long, text string")
+    assert align_tokens(docs, vocabulary(name=LEFT), vocabulary(name=RIGHT)).count() == 30
+    assert read.value == 30
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.integers(0, 6), st.integers(1, 6), st.integers(1, 6), st.integers(0, 2**32))
 def test_products_equal_dense_ones(rows, inner, columns, seed):
