@@ -338,6 +338,36 @@ def test_attention_sees_only_the_past_and_scores_each_id_once():
     assert np.allclose(a[:199], b[:199], rtol=1e-4) and len(a) == len(ids) - 1
 
 
+def test_attention_never_sees_the_id_it_predicts_wherever_a_patch_ends():
+    rng = np.random.default_rng(8)
+    class_of, log_share = attention.classes_of(np.ones(200))
+    m = attention.new_model(np.ones(200), class_of, log_share, np.ones((attention.CLASSES, attention.CLASSES)))
+    ids = rng.integers(0, 200, 150)
+    before = attention.probabilities(m, ids)
+    for k in (1, 2, 3, 4, 5, 62, 63, 64, 65, 66, 67, 113, 114, 149):
+        changed = np.where(np.arange(150) >= k, (ids + 7) % 200, ids)
+        after = attention.probabilities(m, changed)
+        assert np.allclose(before[: k - 1], after[: k - 1], rtol=1e-4)
+        assert k == 149 or not np.allclose(before[k:], after[k:], rtol=1e-4)
+
+
+def test_attention_trains_by_the_slopes_of_its_loss():
+    rng = np.random.default_rng(9)
+    class_of, log_share = attention.classes_of(np.ones(256))
+    p = attention.new_model(np.ones(256), class_of, log_share, np.ones((attention.CLASSES, attention.CLASSES))).weights
+    x = rng.integers(0, 256, (4, attention.WINDOW + 1))
+
+    def loss(p):
+        h, a, b = attention.forward(p, x[:, :-1])[0], x[:, :-1].ravel(), x[:, 1:].ravel()
+        return -attention.log_chance(p, h, a, b).mean()
+
+    p = {k: v.astype(np.float64) for k, v in p.items()}
+    for name, g in attention.gradients(p, x[:, :-1], x[:, 1:]).items():
+        way = rng.normal(size=g.shape)
+        up, down = (loss(p | {name: p[name] + s * 1e-3 * way}) for s in (1, -1))
+        assert (up - down) / 2e-3 == pytest.approx((g * way).sum(), rel=0.05, abs=2e-4), name
+
+
 def test_attention_learns_from_every_id_of_the_training_texts():
     for size in (0, 1, 2, 40, attention.WINDOW, attention.WINDOW + 1, 1000, 20_000):
         x = np.arange(size)
